@@ -204,3 +204,32 @@ SELECT year, month, rank, state, sales FROM (
   FROM rollup5 WHERE level = 2)
 WHERE rank <= 3
 """)
+QUARANTINED_LINES = _with(r"""
+SELECT 'customer' AS feed, line_id, source_file, line,
+  CASE WHEN coalesce(len(f), 0) < 6 THEN 'too_few_fields'
+       WHEN v_id IS NULL THEN 'bad_customer_id' ELSE 'bad_zipcode' END AS reason
+FROM cust_checked WHERE NOT (coalesce(len(f), 0) >= 6 AND v_id IS NOT NULL AND v_zip IS NOT NULL)
+UNION ALL
+SELECT 'sales', line_id, source_file, line,
+  CASE WHEN coalesce(len(f), 0) < 3 THEN 'too_few_fields'
+       WHEN v_epoch IS NULL THEN 'bad_epoch_seconds'
+       WHEN v_cust IS NULL THEN 'bad_customer_id' ELSE 'bad_sales_price' END
+FROM sale_checked
+WHERE NOT (coalesce(len(f), 0) >= 3 AND v_epoch IS NOT NULL AND v_cust IS NOT NULL AND v_price IS NOT NULL)
+""")
+SALES_TABLE = _with("""
+SELECT line_id, source_file, landed_at, epoch_seconds, customer_id, sales_price,
+       year(make_timestamp(epoch_seconds * 1000000))::INT AS year,
+       month(make_timestamp(epoch_seconds * 1000000))::INT AS month
+FROM sales
+""")
+CUSTOMER_STATE_TABLE = _with("""
+SELECT customer_id, arg_max(state, line_id) AS state, max(line_id) AS line_id
+FROM customers GROUP BY customer_id
+""")
+CUSTOMER_STATE_HISTORY = _with("""
+SELECT line_id, customer_id, state, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY customer_id ORDER BY line_id) AS valid_to,
+       lead(line_id) OVER (PARTITION BY customer_id ORDER BY line_id) IS NULL AS is_current
+FROM customers
+""")

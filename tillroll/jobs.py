@@ -27,6 +27,8 @@ from tillroll.operators.validate import (
     rejected_records,
     rejects_of,
 )
+from tillroll.plans import batch as plans
+from tillroll.plans.storage import new_run_folder
 from tillroll.sources.feeds import customer_feed, feed_manifest, sale_feed
 
 DELIVERY = ["source_file", "landed_at"]
@@ -321,3 +323,78 @@ def heavy_customers(spark: SparkSession, root: str) -> DataFrame:
 def sampled_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Rollup estimated from a 10% sample of sale lines."""
     return insights.sampled_sales_rollup(valid_sales(spark, root), customer_states(spark, root))
+
+
+# ---------------------------------------------------------------- jobs that keep tables
+#
+# Each run keeps its tables in a fresh folder under the session's shared work
+# folder (``spark.checkpoint.dir``), applies every landed delivery, and then
+# runs once more to show that nothing is applied twice.
+
+
+def written_report(spark: SparkSession, root: str, delimiter: str = "#") -> DataFrame:
+    """Write the report to a new folder (quarantining bad lines) and read it back in file order."""
+    folder = new_run_folder(spark, "sales_report")
+    plans.run_sales_report(
+        spark,
+        customer_feed(spark, root).select("line_id", "source_file", "line"),
+        sale_feed(spark, root).select("line_id", "source_file", "line"),
+        f"{folder}/report",
+        delimiter=delimiter,
+        quarantine_table=f"{folder}/quarantine",
+    )
+    return report.read_report(spark, f"{folder}/report")
+
+
+def written_pipe_report(spark: SparkSession, root: str) -> DataFrame:
+    """The ``|`` report, written to a new folder and read back."""
+    return written_report(spark, root, "|")
+
+
+def rollup_table(spark: SparkSession, root: str) -> DataFrame:
+    """Build the rollup table (and quarantine) from all lines of both feeds."""
+    folder = new_run_folder(spark, "sales_rollup_table")
+    return plans.build_rollup_table(
+        spark, customer_feed(spark, root), sale_feed(spark, root),
+        f"{folder}/rollup", f"{folder}/quarantine",
+    )
+
+
+def quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine every invalid line of both feeds, delivery by delivery."""
+    folder = new_run_folder(spark, "reject_quarantine")
+    args = (spark, customer_feed(spark, root), sale_feed(spark, root), f"{folder}/quarantine")
+    plans.quarantine_rejects(*args)
+    return plans.quarantine_rejects(*args)
+
+
+def sales_table(spark: SparkSession, root: str) -> DataFrame:
+    """Load all sale deliveries into the typed, year/month-partitioned sales table."""
+    folder = new_run_folder(spark, "load_sales_table")
+    args = (spark, sale_feed(spark, root), f"{folder}/sales", f"{folder}/quarantine")
+    plans.load_sales(*args)
+    return plans.load_sales(*args)
+
+
+def customer_state_table(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all customer deliveries into the customer-to-state table."""
+    folder = new_run_folder(spark, "customer_state_merge")
+    args = (spark, customer_feed(spark, root), f"{folder}/states")
+    plans.merge_customer_states(*args)
+    return plans.merge_customer_states(*args)
+
+
+def customer_history_table(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all customer deliveries into the dated state history."""
+    folder = new_run_folder(spark, "customer_state_history")
+    args = (spark, customer_feed(spark, root), f"{folder}/history")
+    plans.merge_customer_history(*args)
+    return plans.merge_customer_history(*args)
+
+
+def incremental_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all landed deliveries to an incrementally kept rollup table."""
+    folder = new_run_folder(spark, "sales_rollup_incremental")
+    args = (spark, customer_feed(spark, root), sale_feed(spark, root), f"{folder}/rollup")
+    plans.update_rollup(*args)
+    return plans.update_rollup(*args)
