@@ -233,3 +233,37 @@ SELECT line_id, customer_id, state, landed_at AS valid_from,
        lead(line_id) OVER (PARTITION BY customer_id ORDER BY line_id) IS NULL AS is_current
 FROM customers
 """)
+
+
+def _topic(messages: str, body: str) -> str:
+    """Statements over topic messages: the sale CTEs re-pointed at ``messages``."""
+    base = _BASE.replace(
+        "SELECT line_id, source_file, landed_at, line, string_split(line, '#') AS f FROM sale_feed",
+        "SELECT topic_partition, record_offset, record_time, record_value AS line, "
+        f"string_split(record_value, '#') AS f FROM ({messages})",
+    ).replace(
+        "SELECT line_id, source_file, landed_at, line, v_epoch AS epoch_seconds",
+        "SELECT topic_partition, record_offset, record_time, line, v_epoch AS epoch_seconds",
+    )
+    return "WITH" + base + body
+
+
+TOPIC_ROLLUP = _topic("SELECT * FROM sale_topic", "SELECT state, level, year, month, day, hour, sales FROM rollup5")
+TOPIC_ROLLUP_ONCE_PER_MESSAGE = _topic(
+    "SELECT * FROM sale_topic QUALIFY row_number() OVER "
+    "(PARTITION BY record_key, record_value ORDER BY topic_partition, record_offset) = 1",
+    "SELECT state, level, year, month, day, hour, sales FROM rollup5",
+)
+TOPIC_REJECTS = _topic("SELECT * FROM sale_topic", """
+SELECT topic_partition, record_offset, line AS record_value,
+  CASE WHEN coalesce(len(f), 0) < 3 THEN 'too_few_fields'
+       WHEN v_epoch IS NULL THEN 'bad_epoch_seconds'
+       WHEN v_cust IS NULL THEN 'bad_customer_id' ELSE 'bad_sales_price' END AS reason
+FROM sale_checked
+WHERE NOT (coalesce(len(f), 0) >= 3 AND v_epoch IS NOT NULL AND v_cust IS NOT NULL AND v_price IS NOT NULL)
+""")
+TOPIC_LATE_MESSAGES = _topic("SELECT * FROM sale_topic", """
+SELECT topic_partition, record_offset, epoch_seconds,
+       epoch(record_time)::BIGINT - epoch_seconds AS delay_seconds
+FROM sales WHERE epoch(record_time)::BIGINT - epoch_seconds > 3600
+""")

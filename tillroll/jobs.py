@@ -30,6 +30,9 @@ from tillroll.operators.validate import (
 from tillroll.plans import batch as plans
 from tillroll.plans.storage import new_run_folder
 from tillroll.sources.feeds import customer_feed, feed_manifest, sale_feed
+from tillroll.sources.topic import read_topic_stream
+from tillroll.streaming import jobs as streams
+from tillroll.streaming.rollup_sink import read_rollup
 
 DELIVERY = ["source_file", "landed_at"]
 
@@ -398,3 +401,51 @@ def incremental_rollup(spark: SparkSession, root: str) -> DataFrame:
     args = (spark, customer_feed(spark, root), sale_feed(spark, root), f"{folder}/rollup")
     plans.update_rollup(*args)
     return plans.update_rollup(*args)
+
+
+# ---------------------------------------------------------------- streaming jobs over the topic
+#
+# The topic is replayed from its archived table; each job runs with an
+# ``availableNow`` trigger, so it reads every message and stops.
+
+
+def _topic_messages(spark: SparkSession, root: str) -> DataFrame:
+    return read_topic_stream(spark, path=root, file_glob="sale_topic.parquet")
+
+
+def topic_rollup(spark: SparkSession, root: str, drop_resent: bool = False) -> DataFrame:
+    """The rollup kept by a streaming query over every sale message on the topic."""
+    folder = new_run_folder(spark, "topic_rollup")
+    query = streams.stream_topic_rollup(
+        spark, _topic_messages(spark, root), customer_states(spark, root),
+        f"{folder}/rollup", f"{folder}/checkpoint", drop_resent=drop_resent,
+    )
+    query.awaitTermination()
+    return read_rollup(spark, f"{folder}/rollup")
+
+
+def topic_rollup_once_per_message(spark: SparkSession, root: str) -> DataFrame:
+    """The streaming rollup counting each re-sent message once."""
+    return topic_rollup(spark, root, drop_resent=True)
+
+
+def topic_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Topic messages that are not valid sale lines, appended by a streaming query."""
+    folder = new_run_folder(spark, "topic_quarantine")
+    streams.stream_topic_rejects(
+        _topic_messages(spark, root), f"{folder}/quarantine", f"{folder}/checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{folder}/quarantine").select(
+        "topic_partition", "record_offset", "record_value", "reason"
+    )
+
+
+def topic_late_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Valid messages that reached the topic more than an hour after the sale."""
+    folder = new_run_folder(spark, "topic_late_messages")
+    streams.stream_late_messages(
+        _topic_messages(spark, root), f"{folder}/late", f"{folder}/checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{folder}/late").select(
+        "topic_partition", "record_offset", "epoch_seconds", "delay_seconds"
+    )

@@ -33,12 +33,14 @@ def read_topic_stream(
     path: str | None = None,
     kafka_options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Streaming DataFrame of topic messages, from the earliest available record.
 
     Give either ``kafka_options`` (passed to the Kafka source, e.g.
-    ``kafka.bootstrap.servers`` and ``subscribe``) or ``path``, a folder or
-    file of Parquet topic records with the columns of ``TOPIC_SCHEMA``.
+    ``kafka.bootstrap.servers`` and ``subscribe``) or ``path``, a folder of
+    Parquet topic records with the columns of ``TOPIC_SCHEMA``; ``file_glob``
+    restricts which file names in it are read.
     """
     if kafka_options is not None:
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
@@ -50,4 +52,6 @@ def read_topic_stream(
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path)
