@@ -55,15 +55,20 @@ def scan_text_lines(
     spark: SparkSession,
     paths: str | Iterable[str],
     min_partitions: int | None = None,
+    line_separator: str | None = None,
 ) -> DataFrame:
     """Read text files (paths, folders or globs) as ``file_path, line_no, line``.
 
-    Lines may end in LF, CRLF or CR; empty lines are kept. ``line_no`` is the
+    Lines may end in LF, CRLF or CR, or only at ``line_separator`` when one is
+    given (a CR before it then stays part of the line); empty lines are kept. ``line_no`` is the
     1-based position of the line in its file, so ``(file_path, line_no)`` is
     the input order. ``min_partitions`` is a parallelism hint: when the scan
     yields fewer splits, the lines are spread over that many partitions.
     """
-    raw = spark.read.text(_path_list(paths)).select(
+    reader = spark.read.format("text")
+    if line_separator is not None:
+        reader = reader.option("lineSep", line_separator)
+    raw = reader.load(_path_list(paths)).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_chunk"),
         F.monotonically_increasing_id().alias("_row"),

@@ -66,14 +66,20 @@ def stream_file_rollup(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    line_separator: str | None = "\n",
 ) -> StreamingQuery:
     """Keep the rollup in ``table`` current as sale text files land in ``landing_folder``.
 
     Every line of every new file counts, late lines revise their buckets and
     a re-delivered file counts again. ``states`` is the customer-to-state
-    table (see ``dedup_customer_state``).
+    table (see ``dedup_customer_state``). Lines end at ``line_separator``
+    only, so a stray carriage return stays part of its line and is judged by
+    the validity rule like any other character; pass None for Spark's
+    default of also splitting at CR and CRLF.
     """
     reader = spark.readStream.format("text")
+    if line_separator is not None:
+        reader = reader.option("lineSep", line_separator)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     lines = reader.load(landing_folder)
