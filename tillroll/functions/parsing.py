@@ -44,10 +44,15 @@ SALE_FIELDS = (
 TOO_FEW_FIELDS = "too_few_fields"
 
 
-def split_fields(line: Column | str) -> Column:
-    """Array of the ``#``-separated fields of ``line``, empty fields kept."""
+def split_fields(line: Column | str, keep: int | None = None) -> Column:
+    """Array of the ``#``-separated fields of ``line``, empty fields kept.
+
+    With ``keep``, only the first ``keep`` fields are separated and the rest
+    of the line stays in one last element, which saves splitting long
+    trailing extras that validation never reads.
+    """
     col = F.col(line) if isinstance(line, str) else line
-    return F.split(col, INPUT_SEPARATOR, -1)
+    return F.split(col, INPUT_SEPARATOR, -1 if keep is None else keep + 1)
 
 
 def strict_integer(text: Column, kind: str) -> Column:

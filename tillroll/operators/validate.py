@@ -9,7 +9,7 @@ one array inside a single projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import (
@@ -28,44 +28,40 @@ SALES_FEED = "sales"
 _FIELDS = "_fields"
 
 
-def _parsed(lines: DataFrame, line_col: str, values_of, reason_of) -> DataFrame:
+def _parsed(lines: DataFrame, line_col: str, values_of, reason_of, n_fields: int) -> DataFrame:
+    # The split array passes through a one-row generator: Catalyst does not
+    # push filters below a generator, so a later filter on validity reads
+    # the array once split instead of splitting the line again per field.
+    with_fields = lines.select(
+        "*", F.explode(F.array(split_fields(line_col, keep=n_fields))).alias(_FIELDS)
+    )
     fields = F.col(_FIELDS)
-    with_fields = lines.withColumn(_FIELDS, split_fields(line_col))
-    typed = values_of(fields)
     return with_fields.withColumns(
-        {f"_v_{name}": value for name, value in typed.items()}
+        {f"_v_{name}": value for name, value in values_of(fields).items()}
         | {"_reason": reason_of(fields)}
     ).drop(_FIELDS)
 
 
 def parse_customer_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add typed customer fields (``_v_<name>``) and ``_reason`` (NULL when the line is valid)."""
-    return _parsed(lines, line_col, customer_values, customer_reason)
+    return _parsed(lines, line_col, customer_values, customer_reason, len(CUSTOMER_FIELDS))
 
 
 def parse_sale_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add typed sale fields (``_v_<name>``) and ``_reason`` (NULL when the line is valid)."""
-    return _parsed(lines, line_col, sale_values, sale_reason)
-
-
-def _is_valid(values: dict[str, Column], layout) -> Column:
-    cond = F.lit(True)
-    for name, kind in layout:
-        if kind is not None:
-            cond = cond & values[name].isNotNull()
-    return cond
+    return _parsed(lines, line_col, sale_values, sale_reason, len(SALE_FIELDS))
 
 
 def filter_valid_customers(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Keep the customer lines with at least six fields whose id and zipcode are 32-bit integers."""
-    values = customer_values(split_fields(line_col))
-    return lines.where(_is_valid(values, CUSTOMER_FIELDS))
+    parsed = parse_customer_lines(lines, line_col)
+    return parsed.where(F.col("_reason").isNull()).select(*lines.columns)
 
 
 def filter_valid_sales(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Keep the sale lines whose first three fields are epoch seconds in range, an int and a long."""
-    values = sale_values(split_fields(line_col))
-    return lines.where(_is_valid(values, SALE_FIELDS))
+    parsed = parse_sale_lines(lines, line_col)
+    return parsed.where(F.col("_reason").isNull()).select(*lines.columns)
 
 
 def _typed(parsed: DataFrame, line_col: str, layout, keep) -> DataFrame:

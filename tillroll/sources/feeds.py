@@ -16,9 +16,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_feed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one feed table; columns are pruned and filters pushed down by the scan."""
-    return spark.read.parquet(table_path(root, name))
+def spread_lines(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks when it yields fewer splits.
+
+    Parsing and validating lines is CPU work per row. A feed landed as one
+    unsplittable file would put all of it in a single task, so such a scan
+    is dealt round-robin over ``min_partitions`` (default: the cluster's
+    default parallelism). Scans that already have enough splits -- any
+    large feed -- are left as they are and cost no extra shuffle.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(int(wanted))
+    return df
+
+
+def read_feed_table(
+    spark: SparkSession, root: str, name: str, min_partitions: int | None = None
+) -> DataFrame:
+    """Read one feed table with at least ``min_partitions`` tasks (see :func:`spread_lines`).
+
+    Columns are pruned and filters pushed down to the scan as usual.
+    """
+    return spread_lines(spark.read.parquet(table_path(root, name)), min_partitions)
 
 
 def customer_feed(spark: SparkSession, root: str) -> DataFrame:
