@@ -181,12 +181,13 @@ def quarantine_rejects(
             storage.new_deliveries(spark, quarantine_table, sale_lines, SALES_FEED)
         ),
     )
-    rejects = _rejects(
-        storage.lines_of(customer_lines, pending, CUSTOMER_FEED),
-        storage.lines_of(sale_lines, pending, SALES_FEED),
-    )
-    storage.write_batch(rejects, quarantine_table, batch)
-    storage.commit(spark, quarantine_table, batch, pending)
+    if not storage.is_empty(pending):
+        rejects = _rejects(
+            storage.lines_of(customer_lines, pending, CUSTOMER_FEED),
+            storage.lines_of(sale_lines, pending, SALES_FEED),
+        )
+        storage.write_batch(rejects, quarantine_table, batch)
+        storage.commit(spark, quarantine_table, batch, pending)
     return storage.read_committed(spark, quarantine_table).select(*QUARANTINE_COLUMNS)
 
 
@@ -207,6 +208,8 @@ def load_sales(
     pending = storage.plan_batch(
         spark, table, batch, storage.new_deliveries(spark, table, sale_lines, SALES_FEED)
     )
+    if storage.is_empty(pending):
+        return _sales_table(spark, table)
     lines = storage.lines_of(sale_lines, pending, SALES_FEED)
     parsed = parse_sale_lines(lines)
     rejects = rejects_of(parsed, SALES_FEED).select(*QUARANTINE_COLUMNS)
@@ -219,6 +222,10 @@ def load_sales(
     typed = typed.withColumns({"year": parts["year"], "month": parts["month"]})
     storage.write_batch(typed, table, batch, partition_by=("year", "month"))
     storage.commit(spark, table, batch, pending)
+    return _sales_table(spark, table)
+
+
+def _sales_table(spark: SparkSession, table: str) -> DataFrame:
     return storage.read_committed(spark, table).select(
         "line_id", "source_file", "landed_at", "epoch_seconds", "customer_id", "sales_price",
         "year", "month",
@@ -240,6 +247,8 @@ def merge_customer_states(spark: SparkSession, customer_lines: DataFrame, table:
     pending = storage.plan_batch(
         spark, table, batch, storage.new_deliveries(spark, table, customer_lines, CUSTOMER_FEED)
     )
+    if storage.is_empty(pending):
+        return storage.read_latest(spark, table, STATE_SCHEMA).select("customer_id", "state", "line_id")
     new = _valid_customers(storage.lines_of(customer_lines, pending, CUSTOMER_FEED), ["line_id"])
     current = storage.read_latest(spark, table, STATE_SCHEMA)
     merged = cust.latest_per_customer(
@@ -262,6 +271,8 @@ def merge_customer_history(spark: SparkSession, customer_lines: DataFrame, table
     pending = storage.plan_batch(
         spark, table, batch, storage.new_deliveries(spark, table, customer_lines, CUSTOMER_FEED)
     )
+    if storage.is_empty(pending):
+        return storage.read_latest(spark, table, HISTORY_SCHEMA).select(*HISTORY_SCHEMA_COLUMNS)
     new = _valid_customers(
         storage.lines_of(customer_lines, pending, CUSTOMER_FEED), ["line_id", "landed_at"]
     ).select("line_id", "customer_id", "state", "landed_at")
@@ -311,6 +322,10 @@ def update_rollup(
             storage.new_deliveries(spark, root, sale_lines, SALES_FEED)
         ),
     )
+    if storage.is_empty(pending):
+        return storage.read_latest(spark, rollup_t, ROLLUP_SCHEMA, commit_table=root).select(
+            *rollup.ROLLUP_COLUMNS
+        )
     new_customer_lines = storage.lines_of(customer_lines, pending, CUSTOMER_FEED)
     new_sale_lines = storage.lines_of(sale_lines, pending, SALES_FEED)
     storage.write_batch(_rejects(new_customer_lines, new_sale_lines), quarantine_t, batch)

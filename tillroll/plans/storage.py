@@ -147,6 +147,11 @@ def plan_batch(spark: SparkSession, table: str, batch_id: str, deliveries: DataF
     return spark.read.parquet(path)
 
 
+def is_empty(df: DataFrame) -> bool:
+    """True when ``df`` has no rows (reads at most one row)."""
+    return df.limit(1).count() == 0
+
+
 def new_deliveries(
     spark: SparkSession, table: str, lines: DataFrame, feed: str
 ) -> DataFrame:
