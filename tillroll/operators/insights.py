@@ -67,15 +67,18 @@ def calendar_order(rollup: DataFrame) -> DataFrame:
 def approx_customers_per_state_year(
     sales: DataFrame, states: DataFrame, relative_error: float = 0.01
 ) -> DataFrame:
-    """Estimated distinct buying customers per ``(state, year)`` in one aggregation pass.
-
-    HyperLogLog++ sketches of fixed size are built per group on the map side
-    and merged, so memory per group stays bounded whatever the cardinality.
-    ``relative_error`` is the sketch's relative standard deviation.
+    """Estimated distinct buying customers per ``(state, year)``.
+
+    Sale lines are first reduced to distinct ``(customer_id, year)`` pairs,
+    which map-side aggregation does before any shuffle, so heavy accounts
+    reach the state join as one row per year. HyperLogLog++ sketches of
+    fixed size are then built per group and merged, keeping memory per group
+    bounded whatever the number of customers in a state. ``relative_error``
+    is the sketch's relative standard deviation.
     """
     years = sales.select(
         "customer_id", calendar_parts_of_epoch("epoch_seconds")["year"].alias("year")
-    )
+    ).distinct()
     joined = join_sales_state(years, states)
     return joined.groupBy("state", "year").agg(
         F.approx_count_distinct("customer_id", relative_error)
