@@ -6,6 +6,11 @@ partition. Instead, after a global sort (range-partitioned, so partition
 running sum over those counts -- one row per partition, a table whose size is
 bounded by the partition count -- gives every partition its first line
 number, and each row adds its offset inside the partition.
+
+The rows and the counts are two reads of the same sorted data, so the sorted
+data is checkpointed first (to the session's shared checkpoint folder): both
+reads then see identical partitions in identical order, however a recomputed
+shuffle would have ordered or bounded them.
 """
 
 from __future__ import annotations
@@ -16,7 +21,8 @@ from pyspark.sql import functions as F
 
 def number_sorted_rows(df: DataFrame, order: list[Column | str], name: str = "line_no") -> DataFrame:
     """Sort ``df`` by ``order`` and add 1-based ``name`` in that order (BIGINT)."""
-    tagged = df.orderBy(*order).select(
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
