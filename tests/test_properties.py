@@ -73,3 +73,18 @@ def test_line_numbers_follow_the_sort(spark):
     rows = number_sorted_rows(df, ["k"]).orderBy("line_no").collect()
     assert [r["line_no"] for r in rows] == list(range(1, 5001))
     assert [r["k"] for r in rows] == list(range(5000))
+
+
+def test_next_in_key_order_matches_lead_with_one_huge_key(spark):
+    from pyspark.sql import Window
+    from tillroll.operators.ordering import next_in_key_order
+    # One key holds most rows, as a hot customer would.
+    df = spark.range(0, 20000, numPartitions=5).select(
+        F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 97).alias("k"),
+        ((F.col("id") * 7919) % 20011).alias("o"),
+        (F.col("id") * 3).alias("v"),
+    )
+    got = next_in_key_order(df, "k", "o", ["v"]).select("k", "o", "next_v")
+    w = Window.partitionBy("k").orderBy("o")
+    want = df.select("k", "o", F.lead("v").over(w).alias("next_v"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -11,7 +11,7 @@ import pytest
 
 from tests.conftest import lines_frame
 from tillroll.operators.report import read_report
-from tillroll.plans.batch import run_sales_report
+from tillroll.plans.batch import sales_report
 
 F1_CUSTOMERS = [
     "1#Acme Inc#1 First Ave#Fresno#CA#93650",
@@ -99,7 +99,7 @@ def _report(spark, scratch, customers, sales, delimiter="#", ending="\n", min_pa
     cust = _write(scratch, "customers.txt", customers, ending)
     sale = _write(scratch, "sales.txt", sales, ending)
     out = os.path.join(scratch, "report")
-    run_sales_report(spark, cust, sale, out, delimiter=delimiter, min_partitions=min_partitions,
+    sales_report(spark, cust, sale, out, delimiter=delimiter, min_partitions=min_partitions,
                      quarantine_table=os.path.join(scratch, "quarantine"))
     rows = read_report(spark, out).orderBy("line_no").collect()
     assert [r["line_no"] for r in rows] == list(range(1, len(rows) + 1))
@@ -133,7 +133,7 @@ def test_f5_empty_customers_files_everything_under_null(spark, scratch):
 
 def test_report_from_line_frames(spark, scratch):
     out = os.path.join(scratch, "report")
-    run_sales_report(spark, lines_frame(spark, F3_CUSTOMERS), lines_frame(spark, F3_SALES), out)
+    sales_report(spark, lines_frame(spark, F3_CUSTOMERS), lines_frame(spark, F3_SALES), out)
     assert [r["line"] for r in read_report(spark, out).orderBy("line_no").collect()] == F3_EXPECTED
 
 
@@ -141,13 +141,13 @@ def test_existing_output_folder_fails(spark, scratch):
     out = os.path.join(scratch, "report")
     os.makedirs(out)
     with pytest.raises(Exception):
-        run_sales_report(spark, lines_frame(spark, F3_CUSTOMERS), lines_frame(spark, F3_SALES), out)
+        sales_report(spark, lines_frame(spark, F3_CUSTOMERS), lines_frame(spark, F3_SALES), out)
 
 
 @pytest.mark.parametrize("delimiter", ["", "1", "a2"])
 def test_bad_delimiters_are_refused(spark, scratch, delimiter):
     with pytest.raises(ValueError):
-        run_sales_report(spark, lines_frame(spark, F3_CUSTOMERS), lines_frame(spark, F3_SALES),
+        sales_report(spark, lines_frame(spark, F3_CUSTOMERS), lines_frame(spark, F3_SALES),
                          os.path.join(scratch, "r"), delimiter=delimiter)
 
 

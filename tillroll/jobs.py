@@ -338,7 +338,7 @@ def sampled_rollup(spark: SparkSession, root: str) -> DataFrame:
 def written_report(spark: SparkSession, root: str, delimiter: str = "#") -> DataFrame:
     """Write the report to a new folder (quarantining bad lines) and read it back in file order."""
     folder = new_run_folder(spark, "sales_report")
-    plans.run_sales_report(
+    plans.sales_report(
         spark,
         customer_feed(spark, root).select("line_id", "source_file", "line"),
         sale_feed(spark, root).select("line_id", "source_file", "line"),

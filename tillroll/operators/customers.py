@@ -13,9 +13,11 @@ row per map task, not one row per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.ordering import next_in_key_order
+
 # Two ASCII capital letters: the usual spelling of a state code.
 STATE_CODE_PATTERN = r"\A[A-Z]{2}\z"
 
@@ -71,17 +73,22 @@ def customer_state_history(
     """Dated state history: one record per valid line, closed by the customer's next valid line.
 
     ``valid_from`` is the line's landing time and ``valid_to`` the landing time
-    of the same customer's next valid line (NULL for the current record).
+    of the same customer's next valid line (NULL for the current record). The
+    next line is found without gathering a customer's lines in one task, so
+    a customer with a huge number of lines does not stall the job.
     """
-    by_customer = Window.partitionBy("customer_id").orderBy(order_col)
-    nxt = F.lead(F.col(time_col)).over(by_customer)
-    return customers.select(
+    base = customers.select(order_col, "customer_id", "state", time_col)
+    linked = next_in_key_order(
+        base.withColumn("_order", F.col(order_col)), "customer_id", order_col,
+        [time_col, "_order"], prefix="_next_",
+    )
+    return linked.select(
         order_col,
         "customer_id",
         "state",
         F.col(time_col).alias("valid_from"),
-        nxt.alias("valid_to"),
-        F.lead(F.col(order_col)).over(by_customer).isNull().alias("is_current"),
+        F.col(f"_next_{time_col}").alias("valid_to"),
+        F.col("_next__order").isNull().alias("is_current"),
     )
 
 

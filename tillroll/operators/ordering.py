@@ -39,3 +39,42 @@ def number_sorted_rows(df: DataFrame, order: list[Column | str], name: str = "li
         name, (F.col("_before") + F.col("_row") - F.col("_first_row") + 1).cast("bigint")
     )
     return numbered.drop("_part", "_row", "_first_row", "_before")
+
+
+def next_in_key_order(
+    df: DataFrame, key: str, order: str, values: list[str], prefix: str = "next_"
+) -> DataFrame:
+    """Add ``<prefix><value>`` columns holding the next row's values within the same ``key``.
+
+    "Next" is by ``order`` (unique within a key); the last row of a key gets
+    NULLs. A plain ``lead`` over a window partitioned by ``key`` sends every
+    row of a key to one task, so a key holding a large share of the rows
+    becomes a straggler. Here rows are range-partitioned on ``(key,
+    order)``, which cuts even a single huge key into many contiguous pieces;
+    ``lead`` runs within each piece, and the last row of a piece takes the
+    first row of the key's next piece from a small table with one row per
+    (piece, key).
+    """
+    pieces = df.repartitionByRange(key, order).withColumn("_piece", F.spark_partition_id())
+    within = Window.partitionBy("_piece", key).orderBy(order)
+    stepped = pieces.withColumns(
+        {f"_lead_{v}": F.lead(F.col(v)).over(within) for v in values}
+        | {"_has_next": F.lead(F.col(order)).over(within).isNotNull()}
+    )
+    firsts = pieces.groupBy("_piece", key).agg(
+        F.min_by(F.struct(*[F.col(v) for v in values]), F.col(order)).alias("_first")
+    )
+    following = Window.partitionBy(key).orderBy("_piece")
+    bridges = firsts.select(
+        "_piece", key, F.lead(F.col("_first")).over(following).alias("_bridge")
+    )
+    joined = stepped.join(bridges, ["_piece", key], "left")
+    out = joined.withColumns(
+        {
+            f"{prefix}{v}": F.when(F.col("_has_next"), F.col(f"_lead_{v}")).otherwise(
+                F.col(f"_bridge.{v}")
+            )
+            for v in values
+        }
+    )
+    return out.drop("_piece", "_has_next", "_bridge", *[f"_lead_{v}" for v in values])

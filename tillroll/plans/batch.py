@@ -85,7 +85,7 @@ def _text_feed(spark: SparkSession, source, min_partitions) -> DataFrame:
     )
 
 
-def run_sales_report(
+def sales_report(
     spark: SparkSession,
     customer_input,
     sales_input,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions.calendar import calendar_parts_of_epoch
 from tillroll.operators.enrich import join_sales_state
 from tillroll.operators.validate import parse_sale_lines
 from tillroll.streaming.rollup_sink import apply_sales_batch, snapshot_states
@@ -95,16 +96,24 @@ def stream_topic_rollup(
     checkpoint: str,
     drop_resent: bool = False,
     trigger: dict | None = None,
+    resend_window: str | None = None,
 ) -> StreamingQuery:
     """Keep the rollup in ``table`` current from a stream of topic messages.
 
     With ``drop_resent``, messages with equal key (NULL equal to NULL) and
     byte-equal value count once whatever their offsets, partitions or times:
     the seen keys live in the query's checkpointed state store, so re-sent
-    messages are still recognised after a restart. Without it every message
-    counts, as in at-least-once consumption.
+    messages are still recognised after a restart. That state grows with the
+    number of distinct messages; when re-sends are known to arrive within a
+    bounded delay, ``resend_window`` (e.g. ``"7 days"`` of append time) lets
+    Spark expire older keys and keeps the state bounded. Without
+    ``drop_resent`` every message counts, as in at-least-once consumption.
     """
-    if drop_resent:
+    if drop_resent and resend_window:
+        messages = messages.withWatermark("record_time", resend_window).dropDuplicatesWithinWatermark(
+            ["record_key", "record_value"]
+        )
+    elif drop_resent:
         messages = messages.dropDuplicates(["record_key", "record_value"])
     sales = valid_sale_values(messages, "record_value", [])
     return _rollup_query(spark, sales, states, table, checkpoint, trigger)
@@ -178,9 +187,12 @@ def hourly_totals_with_watermark(
         .groupBy("state", F.window("sale_instant", "1 hour").alias("hour_window"))
         .agg(F.sum("sales_price").alias("sales"), F.count(F.lit(1)).alias("sale_lines"))
     )
+    hour_start = F.unix_seconds(F.col("hour_window.start"))
+    parts = calendar_parts_of_epoch(hour_start)
     return hourly.select(
         "state",
-        F.unix_seconds(F.col("hour_window.start")).alias("hour_start_epoch"),
+        *[parts[p].alias(p) for p in ("year", "month", "day", "hour")],
+        hour_start.alias("hour_start_epoch"),
         "sales",
         "sale_lines",
     )
