@@ -68,3 +68,25 @@ def test_job_matches_duckdb(spark, small, job, sql):
 def test_job_matches_duckdb_at_larger_scale(spark, data_root, job, sql):
     folder = f"{data_root}/sf0.01"
     assert_same(job(spark, folder), duck_for(folder), sql)
+
+
+ODD_CASES = [
+    (jobs.sales_rollup, duckdb_sql.SALES_ROLLUP),
+    (jobs.rejected_lines, duckdb_sql.REJECTED_LINES),
+    (jobs.resolved_states, duckdb_sql.RESOLVED_STATES),
+    (jobs.repeated_sale_lines, duckdb_sql.REPEATED_SALE_LINES),
+    (jobs.manifest_check, duckdb_sql.MANIFEST_CHECK),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[job.__name__ for job, _ in ODD_CASES])
+def test_job_matches_duckdb_on_odd_tables(spark, data_root, job, sql):
+    """The small copy with nulls, repeated rows and repeated keys, when it sits beside the scales."""
+    import os
+
+    folder = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows copy of the tables next to the test data")
+    assert_same(job(spark, folder), duck_for(folder), sql)
