@@ -65,3 +65,15 @@ def test_report_part_files_concatenate_in_order(spark, scratch):
     back = read_report(spark, out).orderBy("line_no").collect()
     assert [r["line"] for r in back] == text
     assert [r["line_no"] for r in back] == list(range(1, n + 1))
+
+
+def test_single_pass_positions_sort_like_line_numbers(spark, scratch):
+    a = [f"a{i}#{'y' * (i % 17)}" for i in range(2000)]
+    _write(os.path.join(scratch, "a.txt"), a)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+        rows = scan_text_lines(spark, scratch, with_line_numbers=False).orderBy("file_path", "line_pos").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r["line"] for r in rows] == a

@@ -76,10 +76,10 @@ def _rejects(customer_lines: DataFrame | None, sale_lines: DataFrame | None) ->
 
 
 def _text_feed(spark: SparkSession, source, min_partitions) -> DataFrame:
-    """Lines from text paths, tagged with their file and an order column."""
-    lines = scan_text_lines(spark, source, min_partitions)
+    """Lines from text paths, tagged with their file and an order column (one pass)."""
+    lines = scan_text_lines(spark, source, min_partitions, with_line_numbers=False)
     return lines.select(
-        F.struct("file_path", "line_no").alias("line_id"),
+        F.struct("file_path", "line_pos").alias("line_id"),
         F.col("file_path").alias("source_file"),
         "line",
     )

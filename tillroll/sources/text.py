@@ -56,6 +56,7 @@ def scan_text_lines(
     paths: str | Iterable[str],
     min_partitions: int | None = None,
     line_separator: str | None = None,
+    with_line_numbers: bool = True,
 ) -> DataFrame:
     """Read text files (paths, folders or globs) as ``file_path, line_no, line``.
 
@@ -64,6 +65,12 @@ def scan_text_lines(
     1-based position of the line in its file, so ``(file_path, line_no)`` is
     the input order. ``min_partitions`` is a parallelism hint: when the scan
     yields fewer splits, the lines are spread over that many partitions.
+
+    Numbering needs a second pass over the files. When only the order of
+    lines matters (for example to let a later line win), pass
+    ``with_line_numbers=False``: the result then has ``file_path, line_pos,
+    line`` in a single pass, where ``line_pos`` is a struct that sorts like
+    the position in the file but does not count lines.
     """
     reader = spark.read.format("text")
     if line_separator is not None:
@@ -74,7 +81,12 @@ def scan_text_lines(
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    lines = number_lines_in_files(raw).select("file_path", "line_no", "line")
+    if with_line_numbers:
+        lines = number_lines_in_files(raw).select("file_path", "line_no", "line")
+    else:
+        lines = raw.select(
+            "file_path", F.struct("_chunk", "_row").alias("line_pos"), "line"
+        )
     if min_partitions and lines.rdd.getNumPartitions() < min_partitions:
         lines = lines.repartition(int(min_partitions))
     return lines
