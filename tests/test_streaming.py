@@ -83,3 +83,16 @@ def test_hourly_watermark_emits_closed_hours_only(spark, scratch):
     streams.stream_hourly_totals(messages, states, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     got = sorted((r["state"], r["hour_start_epoch"], r["sales"]) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [("CA", base, 5), ("CA", base + 3600, 7), ("null", base + 7200, 1)]
+
+
+def test_a_replayed_epoch_is_applied_once(spark, scratch):
+    from tillroll.streaming.rollup_sink import apply_sales_batch
+
+    sales = spark.createDataFrame([(0, 1, 5), (3600, 2, 7)], "epoch_seconds BIGINT, customer_id INT, sales_price BIGINT")
+    states = spark.createDataFrame([(1, "CA")], "customer_id INT, state STRING")
+    table = f"{scratch}/rollup"
+    apply_sales_batch(spark, sales, states, table, 0)
+    apply_sales_batch(spark, sales, states, table, 0)  # the same epoch replayed after a failure
+    apply_sales_batch(spark, sales, states, table, 1)
+    totals = {r["state"]: r["sales"] for r in read_rollup(spark, table).where("level = 0").collect()}
+    assert totals == {"CA": 10, "null": 14}
