@@ -96,3 +96,18 @@ def test_a_replayed_epoch_is_applied_once(spark, scratch):
     apply_sales_batch(spark, sales, states, table, 1)
     totals = {r["state"]: r["sales"] for r in read_rollup(spark, table).where("level = 0").collect()}
     assert totals == {"CA": 10, "null": 14}
+
+
+def test_topic_rollup_sets_invalid_messages_aside(spark, folder, scratch):
+    from tillroll.streaming.jobs import read_quarantine
+
+    _replay(spark, folder, f"{scratch}/topic", 3)
+    states = jobs.customer_states(spark, folder)
+    messages = read_topic_stream(spark, path=f"{scratch}/topic/*/", max_files_per_trigger=1)
+    streams.stream_topic_rollup(
+        spark, messages, states, f"{scratch}/rollup", f"{scratch}/ckpt",
+        quarantine_table=f"{scratch}/quarantine",
+    ).awaitTermination()
+    con = duck_for(folder)
+    assert_same(read_rollup(spark, f"{scratch}/rollup"), con, duckdb_sql.TOPIC_ROLLUP)
+    assert_same(read_quarantine(spark, f"{scratch}/quarantine"), con, duckdb_sql.TOPIC_REJECTS)

@@ -162,7 +162,7 @@ FROM sales GROUP BY line HAVING count(*) >= 2
 LATE_DELIVERIES = _with("""
 SELECT source_file, landed_at, count(*) AS late_lines,
        make_timestamp(min(epoch_seconds) * 1000000) AS earliest_sale
-FROM sales WHERE epoch(landed_at)::BIGINT - epoch_seconds > 172800
+FROM sales WHERE floor(epoch(landed_at))::BIGINT - epoch_seconds > 172800
 GROUP BY source_file, landed_at
 """)
 MANIFEST_CHECK = _with("""
@@ -264,6 +264,6 @@ WHERE NOT (coalesce(len(f), 0) >= 3 AND v_epoch IS NOT NULL AND v_cust IS NOT NU
 """)
 TOPIC_LATE_MESSAGES = _topic("SELECT * FROM sale_topic", """
 SELECT topic_partition, record_offset, epoch_seconds,
-       epoch(record_time)::BIGINT - epoch_seconds AS delay_seconds
-FROM sales WHERE epoch(record_time)::BIGINT - epoch_seconds > 3600
+       floor(epoch(record_time))::BIGINT - epoch_seconds AS delay_seconds
+FROM sales WHERE floor(epoch(record_time))::BIGINT - epoch_seconds > 3600
 """)

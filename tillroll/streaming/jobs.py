@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.calendar import calendar_parts_of_epoch
 from tillroll.operators.enrich import join_sales_state
 from tillroll.operators.validate import parse_sale_lines
-from tillroll.streaming.rollup_sink import apply_sales_batch, snapshot_states
+from tillroll.plans import storage
+from tillroll.streaming.rollup_sink import apply_rejects_batch, apply_sales_batch, snapshot_states
 
 SALE_VALUES = ["epoch_seconds", "customer_id", "sales_price"]
 AVAILABLE_NOW = {"availableNow": True}
@@ -97,6 +98,7 @@ def stream_topic_rollup(
     drop_resent: bool = False,
     trigger: dict | None = None,
     resend_window: str | None = None,
+    quarantine_table: str | None = None,
 ) -> StreamingQuery:
     """Keep the rollup in ``table`` current from a stream of topic messages.
 
@@ -115,8 +117,40 @@ def stream_topic_rollup(
         )
     elif drop_resent:
         messages = messages.dropDuplicates(["record_key", "record_value"])
-    sales = valid_sale_values(messages, "record_value", [])
-    return _rollup_query(spark, sales, states, table, checkpoint, trigger)
+    if quarantine_table is None:
+        sales = valid_sale_values(messages, "record_value", [])
+        return _rollup_query(spark, sales, states, table, checkpoint, trigger)
+
+    snapshot = snapshot_states(spark, states, table)
+    parsed = parse_sale_lines(messages, "record_value")
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        batch.persist()
+        try:
+            rejects = batch.where(F.col("_reason").isNotNull()).select(
+                "topic_partition", "record_offset", "record_value", F.col("_reason").alias("reason")
+            )
+            apply_rejects_batch(session, rejects, quarantine_table, epoch_id)
+            valid = batch.where(F.col("_reason").isNull()).select(
+                *[F.col(f"_v_{n}").alias(n) for n in SALE_VALUES]
+            )
+            apply_sales_batch(session, valid, snapshot, table, epoch_id)
+        finally:
+            batch.unpersist()
+
+    writer = parsed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of a quarantine table kept by a stream (committed epochs only)."""
+    rows = storage.read_committed(spark, table)
+    if rows is None:
+        return spark.createDataFrame(
+            [], "topic_partition INT, record_offset BIGINT, record_value STRING, reason STRING"
+        )
+    return rows.drop("batch_id")
 
 
 def stream_topic_rejects(

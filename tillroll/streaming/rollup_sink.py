@@ -49,6 +49,17 @@ def _epoch_done(spark: SparkSession, table: str, epoch_id: int) -> bool:
     return commits.where(F.col("epoch_id") == epoch_id).limit(1).count() > 0
 
 
+def apply_rejects_batch(
+    spark: SparkSession, rejects: DataFrame, table: str, epoch_id: int
+) -> None:
+    """Append one micro-batch of rejected rows to ``table``, once per epoch."""
+    if _epoch_done(spark, table, epoch_id):
+        return
+    batch = storage.new_batch_id()
+    storage.write_batch(rejects, table, batch)
+    storage.commit(spark, table, batch, spark.range(1).select(F.lit(epoch_id).alias("epoch_id")))
+
+
 def apply_sales_batch(
     spark: SparkSession, sales: DataFrame, states: DataFrame, table: str, epoch_id: int
 ) -> None:
