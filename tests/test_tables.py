@@ -117,3 +117,19 @@ def test_rollup_table_replaces_contents(spark, folder, con, scratch):
     result = plans.build_rollup_table(*args)
     assert_same(result, con, duckdb_sql.SALES_ROLLUP)
     assert spark_rows(result)[1] == spark_rows(storage.read_latest(spark, f"{scratch}/r").drop("batch_id"))[1]
+
+
+def test_reconciliation_is_stored_before_the_rollup_and_can_stop_it(spark, folder, con, scratch):
+    from tillroll.sources.feeds import feed_manifest
+
+    args = (spark, feed_manifest(spark, folder), customer_feed(spark, folder), sale_feed(spark, folder))
+    findings = plans.reconcile_then_build_rollup(*args, f"{scratch}/ok")
+    assert_same(findings, con, duckdb_sql.MANIFEST_CHECK)
+    assert storage.read_latest(spark, f"{scratch}/ok/rollup").count() > 0
+    statuses = {r["status"] for r in findings.select("status").distinct().collect()}
+    stop = tuple(s for s in statuses if s != "ok")
+    if stop:
+        with pytest.raises(plans.DeliveryMismatch):
+            plans.reconcile_then_build_rollup(*args, f"{scratch}/stop", stop_on=stop)
+        assert storage.read_latest(spark, f"{scratch}/stop/reconciliation").count() > 0
+        assert storage.read_commits(spark, f"{scratch}/stop/rollup") is None

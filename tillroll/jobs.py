@@ -354,6 +354,14 @@ def written_pipe_report(spark: SparkSession, root: str) -> DataFrame:
     return written_report(spark, root, "|")
 
 
+def manifest_check_before_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Store the manifest reconciliation, then build the rollup table; returns the findings."""
+    folder = new_run_folder(spark, "delivery_reconciliation")
+    return plans.reconcile_then_build_rollup(
+        spark, feed_manifest(spark, root), customer_feed(spark, root), sale_feed(spark, root), folder
+    )
+
+
 def rollup_table(spark: SparkSession, root: str) -> DataFrame:
     """Build the rollup table (and quarantine) from all lines of both feeds."""
     folder = new_run_folder(spark, "sales_rollup_table")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import calendar_parts_of_epoch
 from tillroll.functions.render import check_delimiter
 from tillroll.operators import customers as cust
-from tillroll.operators import report, rollup
+from tillroll.operators import quality, report, rollup
 from tillroll.operators.enrich import UNKNOWN_STATE, join_sales_state
 from tillroll.operators.validate import (
     CUSTOMER_FEED,
@@ -158,6 +158,58 @@ def build_rollup_table(
     return storage.read_latest(spark, table).select(*rollup.ROLLUP_COLUMNS)
 
 
+# ---------------------------------------------------------------- manifest check
+
+
+class DeliveryMismatch(RuntimeError):
+    """Raised when deliveries disagree with the manifest in a way the caller chose to stop on."""
+
+
+RECONCILIATION_SCHEMA = (
+    "feed STRING, source_file STRING, delivery_no INT, declared_lines BIGINT, "
+    "delivered_lines BIGINT, status STRING"
+)
+
+
+def reconcile_then_build_rollup(
+    spark: SparkSession,
+    manifest: DataFrame,
+    customer_lines: DataFrame,
+    sale_lines: DataFrame,
+    folder: str,
+    stop_on: tuple[str, ...] = (),
+) -> DataFrame:
+    """Check deliveries against the manifest, store the findings, then build the rollup table.
+
+    The reconciliation (see ``delivery_reconciliation``) is committed to
+    ``folder/reconciliation`` before the rollup starts, so mismatched,
+    missing and unannounced files are on record even if the rollup later
+    fails. If any delivery has a status in ``stop_on`` (for example
+    ``("short", "missing")``), the job stops with :class:`DeliveryMismatch`
+    before computing anything else. Returns the stored findings.
+    """
+    table = f"{folder.rstrip('/')}/reconciliation"
+    batch = storage.new_batch_id()
+    storage.write_batch(
+        quality.delivery_reconciliation(manifest, customer_lines, sale_lines), table, batch
+    )
+    storage.commit(spark, table, batch)
+    findings = storage.read_latest(spark, table, RECONCILIATION_SCHEMA)
+    if stop_on:
+        stopping = findings.where(F.col("status").isin(list(stop_on)))
+        if not storage.is_empty(stopping):
+            raise DeliveryMismatch(
+                f"deliveries with status in {sorted(stop_on)}; see {table}"
+            )
+    build_rollup_table(
+        spark, customer_lines, sale_lines, f"{folder.rstrip('/')}/rollup",
+        f"{folder.rstrip('/')}/quarantine",
+    )
+    return findings.select(
+        "feed", "source_file", "delivery_no", "declared_lines", "delivered_lines", "status"
+    )
+
+
 # ---------------------------------------------------------------- quarantine
 
 
