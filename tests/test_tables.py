@@ -61,6 +61,10 @@ def test_incremental_moves_earlier_sales_to_the_new_state(spark, scratch):
     got = {(r["state"], r["level"]): r["sales"] for r in second}
     assert got[("NY", 0)] == 10 and got[("TX", 0)] == 5
     assert not any(r["state"] in ("CA", "null") for r in second)
+    changes = storage.read_latest(spark, f"{state}/changes", commit_table=state).collect()
+    ops = {(r["state"], r["level"]): r["op"] for r in changes}
+    assert ops[("CA", 0)] == "delete" and ops[("null", 0)] == "delete"
+    assert ops[("NY", 0)] == "upsert" and ops[("TX", 0)] == "upsert"
 
 
 def test_half_written_batch_stays_invisible(spark, scratch):

@@ -344,6 +344,37 @@ def merge_customer_history(spark: SparkSession, customer_lines: DataFrame, table
 # ---------------------------------------------------------------- incremental rollup
 
 
+def _same_key(left: str, right: str):
+    cond = None
+    for k in ROLLUP_KEY:
+        eq = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+        cond = eq if cond is None else cond & eq
+    return cond
+
+
+def _rollup_changes(current: DataFrame, delta: DataFrame) -> DataFrame:
+    """Groups touched by ``delta``: ``op`` 'upsert' with new totals, or 'delete' when emptied."""
+    touched = delta.groupBy(*ROLLUP_KEY).agg(
+        F.sum("sales").alias("d_sales"), F.sum("lines").alias("d_lines")
+    )
+    joined = touched.alias("d").join(current.alias("c"), _same_key("d", "c"), "left")
+    sales = F.coalesce(F.col("c.sales"), F.lit(0)) + F.col("d_sales")
+    lines = F.coalesce(F.col("c.lines"), F.lit(0)) + F.col("d_lines")
+    return joined.select(
+        *[F.col(f"d.{k}").alias(k) for k in ROLLUP_KEY],
+        sales.cast("bigint").alias("sales"),
+        lines.cast("bigint").alias("lines"),
+        F.when(lines == 0, F.lit("delete")).otherwise(F.lit("upsert")).alias("op"),
+    )
+
+
+def _apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Next version: untouched groups kept, upserts written, deleted groups dropped."""
+    kept = current.alias("c").join(changes.alias("u"), _same_key("c", "u"), "left_anti")
+    upserts = changes.where(F.col("op") == "upsert").select(*ROLLUP_KEY, "sales", "lines")
+    return kept.select(*ROLLUP_KEY, "sales", "lines").unionByName(upserts)
+
+
 def update_rollup(
     spark: SparkSession, customer_lines: DataFrame, sale_lines: DataFrame, folder: str
 ) -> DataFrame:
@@ -351,9 +382,11 @@ def update_rollup(
 
     Keeps four tables under ``folder``: ``states`` (customer to state),
     ``customer_hours`` (sales per customer and hour, appended per batch),
-    ``rollup`` (with a line count per group) and ``quarantine``; the commit
-    log of ``folder`` itself records the deliveries of every applied batch
-    and decides which versions of the tables are visible.
+    ``rollup`` (with a line count per group), ``changes`` (per batch, the
+    groups upserted with their new totals and the groups deleted because no
+    line is left in them) and ``quarantine``; the commit log of ``folder``
+    itself records the deliveries of every applied batch and decides which
+    versions of the tables are visible.
 
     A batch applies new customer lines before new sale lines. Sales of
     customers whose state changed (including customers seen for the first
@@ -362,8 +395,9 @@ def update_rollup(
     result equals the rollup over all lines applied so far.
     """
     root = folder.rstrip("/")
-    states_t, hours_t, rollup_t, quarantine_t = (
+    states_t, hours_t, rollup_t, quarantine_t, changes_t = (
         f"{root}/states", f"{root}/customer_hours", f"{root}/rollup", f"{root}/quarantine",
+        f"{root}/changes",
     )
     batch = storage.new_batch_id()
     pending = storage.plan_batch(
@@ -431,13 +465,12 @@ def update_rollup(
     delta_rollup = rollup.rollup_from_hours(delta, with_lines=True)
 
     old_rollup = storage.read_latest(spark, rollup_t, ROLLUP_SCHEMA, commit_table=root)
-    merged = (
-        old_rollup.select(*ROLLUP_KEY, "sales", "lines")
-        .unionByName(delta_rollup.select(*ROLLUP_KEY, "sales", "lines"))
-        .groupBy(*ROLLUP_KEY)
-        .agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines"))
-        .where(F.col("lines") != 0)
-    )
+    changes = _rollup_changes(old_rollup, delta_rollup)
+    storage.write_batch(changes, changes_t, batch)
+    changes = spark.read.parquet(storage.data_path(changes_t)).where(
+        F.col("batch_id") == batch
+    ).drop("batch_id")
+    merged = _apply_changes(old_rollup, changes)
     storage.write_batch(merged, rollup_t, batch)
     storage.commit(spark, root, batch, pending)
     return storage.read_latest(spark, rollup_t, ROLLUP_SCHEMA, commit_table=root).select(
