@@ -41,6 +41,7 @@ CASES = [
     (jobs.manifest_check, duckdb_sql.MANIFEST_CHECK),
     (jobs.repeated_sale_lines, duckdb_sql.REPEATED_SALE_LINES),
     (jobs.late_deliveries, duckdb_sql.LATE_DELIVERIES),
+    (jobs.late_revisions, duckdb_sql.LATE_REVISIONS_BY_MONTH),
     (jobs.first_delivery_rollup, duckdb_sql.FIRST_DELIVERY_ROLLUP),
     (jobs.delivery_rollup_deltas, duckdb_sql.DELIVERY_ROLLUP_DELTAS),
     (jobs.top_three_states_per_month, duckdb_sql.TOP_THREE_STATES_PER_MONTH),

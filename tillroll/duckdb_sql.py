@@ -267,3 +267,10 @@ SELECT topic_partition, record_offset, epoch_seconds,
        floor(epoch(record_time))::BIGINT - epoch_seconds AS delay_seconds
 FROM sales WHERE floor(epoch(record_time))::BIGINT - epoch_seconds > 3600
 """)
+LATE_REVISIONS_BY_MONTH = _with("""
+SELECT state, year, month, sum(sales_price)::BIGINT AS sales,
+       sum(CASE WHEN floor(epoch(landed_at))::BIGINT - epoch_seconds > 172800 THEN sales_price ELSE 0 END)::BIGINT
+         AS late_sales,
+       count(*) FILTER (WHERE floor(epoch(landed_at))::BIGINT - epoch_seconds > 172800) AS late_lines
+FROM parts GROUP BY state, year, month
+""")

@@ -2,8 +2,10 @@
 
 Each job takes a ``SparkSession`` and the folder holding ``customer_feed``,
 ``sale_feed``, ``sale_topic`` and ``feed_manifest`` (one Parquet table each)
-and returns a lazy DataFrame. Jobs that keep tables (see ``tillroll.plans``
-and ``tillroll.streaming``) live with their plans; the ones here only read.
+and returns a DataFrame. Most jobs only read and return a lazy plan; the
+ones at the end keep tables or run streams (see ``tillroll.plans`` and
+``tillroll.streaming``) in a fresh folder under the session's shared work
+folder and return the tables they wrote.
 """
 
 from __future__ import annotations
@@ -57,6 +59,7 @@ def customer_states(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollup_of(spark: SparkSession, root: str, levels=rollup.ALL_LEVELS) -> DataFrame:
+    """Per-state totals at the given levels over all valid lines."""
     return rollup.sales_rollup(valid_sales(spark, root), customer_states(spark, root), levels)
 
 
@@ -287,6 +290,13 @@ def late_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_sale_lines(valid_sales(spark, root, provenance=True))
 
 
+def late_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and month: total, the part that arrived late, and the late line count."""
+    return quality.late_revisions_by_month(
+        valid_sales(spark, root, provenance=True), customer_states(spark, root)
+    )
+
+
 def first_delivery_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The rollup counting each sale file only from its first delivery."""
     lines = sale_feed(spark, root).select("line_id", *DELIVERY, "line")

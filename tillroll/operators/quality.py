@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import utc_time
+from tillroll.functions.calendar import calendar_parts_of_epoch, utc_time
+from tillroll.operators.enrich import join_sales_state
 from tillroll.operators.validate import (
     CUSTOMER_FEED,
     SALES_FEED,
@@ -126,3 +127,27 @@ def late_sale_lines(sales: DataFrame, late_after_seconds: int = LATE_AFTER_SECON
     return per_delivery.select(
         *DELIVERY, "late_lines", utc_time("_earliest").alias("earliest_sale")
     )
+
+
+def late_revisions_by_month(
+    sales: DataFrame, states: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
+) -> DataFrame:
+    """Per state and UTC month, how much of the total arrived late and revised the period.
+
+    ``sales`` are typed valid sales with ``landed_at``; a line is late when it
+    landed more than ``late_after_seconds`` after the sale. Returns ``state,
+    year, month, sales, late_sales, late_lines``: the month's full total, the
+    part carried by late lines, and how many late lines there were. Sales
+    are summed per customer, month and lateness before the state join.
+    """
+    parts = calendar_parts_of_epoch("epoch_seconds")
+    late = (F.unix_seconds(F.col("landed_at")) - F.col("epoch_seconds")) > late_after_seconds
+    per_customer = sales.groupBy(
+        "customer_id", parts["year"].alias("year"), parts["month"].alias("month"), late.alias("late")
+    ).agg(F.sum("sales_price").alias("sales"), F.count(F.lit(1)).alias("lines"))
+    joined = join_sales_state(per_customer, states)
+    return joined.groupBy("state", "year", "month").agg(
+        F.sum("sales").alias("sales"),
+        F.sum(F.when(F.col("late"), F.col("sales")).otherwise(F.lit(0))).alias("late_sales"),
+        F.sum(F.when(F.col("late"), F.col("lines")).otherwise(F.lit(0))).alias("late_lines"),
+    )
