@@ -102,7 +102,7 @@ def test_sales_load_is_idempotent_and_partitioned(spark, folder, con, scratch):
     assert_same(result, con, duckdb_sql.SALES_TABLE)
     import os
     assert any(name.startswith("year=") for name in os.listdir(f"{table}/data"))
-    rejected = storage.read_committed(spark, quarantine).count()
+    rejected = storage.read_committed(spark, quarantine, commit_table=table).count()
     assert rejected == con.execute(
         f"SELECT count(*) FROM ({duckdb_sql.REJECTED_LINES}) WHERE feed = 'sales'").fetchone()[0]
 
@@ -137,3 +137,47 @@ def test_reconciliation_is_stored_before_the_rollup_and_can_stop_it(spark, folde
             plans.reconcile_then_build_rollup(*args, f"{scratch}/stop", stop_on=stop)
         assert storage.read_latest(spark, f"{scratch}/stop/reconciliation").count() > 0
         assert storage.read_commits(spark, f"{scratch}/stop/rollup") is None
+
+
+def _stop_at_commit(monkeypatch):
+    """Make the next commit fail, as if the job were stopped just before it."""
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped before commit")
+    monkeypatch.setattr(storage, "commit", stopped)
+
+
+def test_incremental_rerun_after_a_stop_counts_nothing_twice(spark, folder, con, scratch, monkeypatch):
+    state = f"{scratch}/inc"
+    cust, sales = customer_feed(spark, folder), sale_feed(spark, folder)
+    commit = storage.commit
+    _stop_at_commit(monkeypatch)
+    with pytest.raises(RuntimeError):
+        plans.update_rollup(spark, cust, sales, state)
+    monkeypatch.setattr(storage, "commit", commit)
+    assert_same(plans.update_rollup(spark, cust, sales, state), con, duckdb_sql.SALES_ROLLUP)
+    quarantined = storage.read_committed(spark, f"{state}/quarantine", commit_table=state).count()
+    assert quarantined == con.execute(f"SELECT count(*) FROM ({duckdb_sql.REJECTED_LINES})").fetchone()[0]
+
+
+def test_sales_load_rerun_after_a_stop_loads_each_line_once(spark, folder, con, scratch, monkeypatch):
+    table, quarantine = f"{scratch}/sales", f"{scratch}/q"
+    commit = storage.commit
+    _stop_at_commit(monkeypatch)
+    with pytest.raises(RuntimeError):
+        plans.load_sales(spark, sale_feed(spark, folder), table, quarantine)
+    monkeypatch.setattr(storage, "commit", commit)
+    assert_same(plans.load_sales(spark, sale_feed(spark, folder), table, quarantine), con, duckdb_sql.SALES_TABLE)
+    rejected = storage.read_committed(spark, quarantine, commit_table=table).count()
+    assert rejected == con.execute(
+        f"SELECT count(*) FROM ({duckdb_sql.REJECTED_LINES}) WHERE feed = 'sales'").fetchone()[0]
+
+
+def test_state_merge_rerun_after_a_stop(spark, folder, con, scratch, monkeypatch):
+    table = f"{scratch}/states"
+    commit = storage.commit
+    _stop_at_commit(monkeypatch)
+    with pytest.raises(RuntimeError):
+        plans.merge_customer_states(spark, customer_feed(spark, folder), table)
+    monkeypatch.setattr(storage, "commit", commit)
+    assert_same(plans.merge_customer_states(spark, customer_feed(spark, folder), table), con,
+                duckdb_sql.CUSTOMER_STATE_TABLE)

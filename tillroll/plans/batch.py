@@ -144,13 +144,13 @@ def build_rollup_table(
 ) -> DataFrame:
     """Compute the rollup from all lines and store it as the new contents of ``table``.
 
-    Invalid lines of both feeds are appended to ``quarantine_table`` first.
-    The new contents become visible in one step when the batch commits.
-    Returns the committed rollup.
+    Invalid lines of both feeds go to ``quarantine_table`` as that build's
+    rejects. Both become visible in one step when the batch commits to
+    ``table``'s log (read the rejects with ``storage.read_latest(spark,
+    quarantine_table, commit_table=table)``). Returns the committed rollup.
     """
     batch = storage.new_batch_id()
     storage.write_batch(_rejects(customer_lines, sale_lines), quarantine_table, batch)
-    storage.commit(spark, quarantine_table, batch)
     states = cust.dedup_customer_state(_valid_customers(customer_lines, ["line_id"]))
     rolled = rollup.sales_rollup(_valid_sales(sale_lines, []), states)
     storage.write_batch(rolled, table, batch)
@@ -253,8 +253,10 @@ def load_sales(
 
     Invalid lines go to ``quarantine_table`` only. Each delivery is loaded
     once: deliveries already committed to ``table`` are skipped, and a load
-    that died before its commit stays invisible and is redone. Returns the
-    committed table.
+    that died before its commit stays invisible and is redone. The
+    quarantined lines of a load become visible with it, through ``table``'s
+    commit log (``storage.read_committed(spark, quarantine_table,
+    commit_table=table)``). Returns the committed table.
     """
     batch = storage.new_batch_id()
     pending = storage.plan_batch(
@@ -266,7 +268,6 @@ def load_sales(
     parsed = parse_sale_lines(lines)
     rejects = rejects_of(parsed, SALES_FEED).select(*QUARANTINE_COLUMNS)
     storage.write_batch(rejects, quarantine_table, batch)
-    storage.commit(spark, quarantine_table, batch, pending)
     typed = _valid(
         parsed, ["epoch_seconds", "customer_id", "sales_price"], ["line_id", "source_file", "landed_at"]
     )
