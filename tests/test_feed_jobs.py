@@ -39,6 +39,7 @@ CASES = [
     (jobs.customer_totals, duckdb_sql.CUSTOMER_TOTALS),
     (jobs.delivery_line_counts, duckdb_sql.DELIVERY_LINE_COUNTS),
     (jobs.manifest_check, duckdb_sql.MANIFEST_CHECK),
+    (jobs.rejects_by_file, duckdb_sql.REJECTS_BY_FILE),
     (jobs.repeated_sale_lines, duckdb_sql.REPEATED_SALE_LINES),
     (jobs.late_deliveries, duckdb_sql.LATE_DELIVERIES),
     (jobs.late_revisions, duckdb_sql.LATE_REVISIONS_BY_MONTH),

@@ -274,3 +274,18 @@ SELECT state, year, month, sum(sales_price)::BIGINT AS sales,
        count(*) FILTER (WHERE floor(epoch(landed_at))::BIGINT - epoch_seconds > 172800) AS late_lines
 FROM parts GROUP BY state, year, month
 """)
+REJECTS_BY_FILE = _with(r"""
+SELECT feed, source_file, reason, count(*) AS lines FROM (
+  SELECT 'customer' AS feed, source_file,
+    CASE WHEN coalesce(len(f), 0) < 6 THEN 'too_few_fields'
+         WHEN v_id IS NULL THEN 'bad_customer_id' ELSE 'bad_zipcode' END AS reason
+  FROM cust_checked WHERE NOT (coalesce(len(f), 0) >= 6 AND v_id IS NOT NULL AND v_zip IS NOT NULL)
+  UNION ALL
+  SELECT 'sales', source_file,
+    CASE WHEN coalesce(len(f), 0) < 3 THEN 'too_few_fields'
+         WHEN v_epoch IS NULL THEN 'bad_epoch_seconds'
+         WHEN v_cust IS NULL THEN 'bad_customer_id' ELSE 'bad_sales_price' END
+  FROM sale_checked
+  WHERE NOT (coalesce(len(f), 0) >= 3 AND v_epoch IS NOT NULL AND v_cust IS NOT NULL AND v_price IS NOT NULL))
+GROUP BY feed, source_file, reason
+""")
