@@ -111,3 +111,30 @@ def test_topic_rollup_sets_invalid_messages_aside(spark, folder, scratch):
     con = duck_for(folder)
     assert_same(read_rollup(spark, f"{scratch}/rollup"), con, duckdb_sql.TOPIC_ROLLUP)
     assert_same(read_quarantine(spark, f"{scratch}/quarantine"), con, duckdb_sql.TOPIC_REJECTS)
+
+
+def test_file_stream_resumes_without_losing_or_repeating_files(spark, scratch):
+    import os
+
+    # Made-up sale files landing in two waves, with a run of the stream after each.
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+
+    def land(name, lines):
+        with open(os.path.join(landing, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+
+    states = dedup_customer_state(ingest_customers(lines_frame(spark, ["1#n#s#c#CA#1"])))
+    table, ckpt = f"{scratch}/rollup", f"{scratch}/ckpt"
+
+    def run():
+        streams.stream_file_rollup(spark, landing, states, table, ckpt, max_files_per_trigger=1).awaitTermination()
+
+    land("a.txt", ["0#1#5", "0#1#5", "bad line"])
+    land("b.txt", ["3600#2#7", "0#1#1\r"])
+    run()
+    land("c.txt", ["7200#1#2"])
+    run()
+    run()
+    totals = {r["state"]: r["sales"] for r in read_rollup(spark, table).where("level = 0").collect()}
+    assert totals == {"CA": 12, "null": 7}
