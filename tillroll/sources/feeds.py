@@ -16,17 +16,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Most tasks a single scan split is dealt over when spreading (see spread_lines).
+SPREAD_PER_SPLIT = 8
+
+
 def spread_lines(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks when it yields fewer splits.
+    """Spread a scan over more tasks when it yields too few splits to keep cores busy.
 
     Parsing and validating lines is CPU work per row. A feed landed as one
     unsplittable file would put all of it in a single task, so such a scan
-    is dealt round-robin over ``min_partitions`` (default: the cluster's
-    default parallelism). Scans that already have enough splits -- any
-    large feed -- are left as they are and cost no extra shuffle.
+    is dealt round-robin over ``min_partitions`` tasks -- by default the
+    cluster's default parallelism, but never more than ``SPREAD_PER_SPLIT``
+    tasks per split, so a small delivery is not scattered over thousands of
+    tiny tasks. Scans that already have enough splits -- any large feed --
+    are left as they are and cost no extra shuffle.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
+    splits = df.rdd.getNumPartitions()
+    wanted = min_partitions or min(
+        df.sparkSession.sparkContext.defaultParallelism, max(splits, 1) * SPREAD_PER_SPLIT
+    )
+    if splits < wanted:
         return df.repartition(int(wanted))
     return df
 
