@@ -32,6 +32,8 @@ from tillroll.sources.text import scan_text_lines
 QUARANTINE_COLUMNS = ["feed", "line_id", "source_file", "line", "reason"]
 STATE_SCHEMA = "customer_id INT, state STRING, line_id BIGINT"
 HISTORY_SCHEMA_COLUMNS = ["line_id", "customer_id", "state", "valid_from", "valid_to", "is_current"]
+# Hash buckets of the per-customer hourly log; lookups of a few customers read only their buckets.
+HOUR_LOG_BUCKETS = 32
 ROLLUP_KEY = ["state", "level", "year", "month", "day", "hour"]
 ROLLUP_SCHEMA = (
     "state STRING, level INT, year INT, month INT, day INT, hour INT, sales BIGINT, lines BIGINT"
@@ -345,6 +347,10 @@ def merge_customer_history(spark: SparkSession, customer_lines: DataFrame, table
 # ---------------------------------------------------------------- incremental rollup
 
 
+def _customer_bucket():
+    return F.pmod(F.xxhash64("customer_id"), F.lit(HOUR_LOG_BUCKETS)).cast("int")
+
+
 def _same_key(left: str, right: str):
     cond = None
     for k in ROLLUP_KEY:
@@ -382,7 +388,9 @@ def update_rollup(
     """Bring the rollup kept in ``folder`` up to date with every delivery not yet applied.
 
     Keeps four tables under ``folder``: ``states`` (customer to state),
-    ``customer_hours`` (sales per customer and hour, appended per batch),
+    ``customer_hours`` (sales per customer and hour, appended per batch and
+    partitioned by a hash bucket of the customer, so looking up the history
+    of moved customers reads only their buckets),
     ``rollup`` (with a line count per group), ``changes`` (per batch, the
     groups upserted with their new totals and the groups deleted because no
     line is left in them) and ``quarantine``; the commit log of ``folder``
@@ -441,8 +449,10 @@ def update_rollup(
     old_hours = storage.read_committed(spark, hours_t, commit_table=root)
     deltas = []
     if old_hours is not None:
+        # Joining on the bucket partition column lets dynamic partition
+        # pruning skip every bucket that holds no moved customer.
         mover_hours = (
-            old_hours.join(movers, "customer_id")
+            old_hours.join(movers.withColumn("bucket", _customer_bucket()), ["bucket", "customer_id"])
             .groupBy("customer_id", "epoch_hour", "old_state", "new_state")
             .agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines"))
         )
@@ -453,10 +463,12 @@ def update_rollup(
             (-F.col("sales")).alias("sales"), (-F.col("lines")).alias("lines")))
 
     batch_hours = rollup.customer_hour_sales(_valid_sales(new_sale_lines, []))
-    storage.write_batch(batch_hours, hours_t, batch)
+    storage.write_batch(
+        batch_hours.withColumn("bucket", _customer_bucket()), hours_t, batch, partition_by=("bucket",)
+    )
     batch_hours = spark.read.parquet(storage.data_path(hours_t)).where(
         F.col("batch_id") == batch
-    ).drop("batch_id")
+    ).drop("batch_id", "bucket")
     deltas.append(
         join_sales_state(batch_hours, new_states).select("state", "epoch_hour", "sales", "lines")
     )
