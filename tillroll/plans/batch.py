@@ -463,8 +463,10 @@ def update_rollup(
             (-F.col("sales")).alias("sales"), (-F.col("lines")).alias("lines")))
 
     batch_hours = rollup.customer_hour_sales(_valid_sales(new_sale_lines, []))
+    # One file per bucket and batch: the hourly sums are small next to the lines they summarise.
+    bucketed = batch_hours.withColumn("bucket", _customer_bucket())
     storage.write_batch(
-        batch_hours.withColumn("bucket", _customer_bucket()), hours_t, batch, partition_by=("bucket",)
+        bucketed.repartition(HOUR_LOG_BUCKETS, "bucket"), hours_t, batch, partition_by=("bucket",)
     )
     batch_hours = spark.read.parquet(storage.data_path(hours_t)).where(
         F.col("batch_id") == batch
