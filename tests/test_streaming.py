@@ -138,3 +138,18 @@ def test_file_stream_resumes_without_losing_or_repeating_files(spark, scratch):
     run()
     totals = {r["state"]: r["sales"] for r in read_rollup(spark, table).where("level = 0").collect()}
     assert totals == {"CA": 12, "null": 7}
+
+
+def test_hourly_watermark_ignores_sales_dated_after_their_message(spark, scratch):
+    # Made-up messages: one normal sale, and one whose time is in milliseconds (far future).
+    base = 1_600_000_000 - 1_600_000_000 % 3600
+    rec = datetime.datetime.fromtimestamp(base + 3 * 3600, tz=datetime.timezone.utc)
+    rows = [(0, 0, None, f"{base + 60}#1#5", rec), (0, 1, None, f"{(base + 120) * 1000}#1#9", rec)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic/a")
+    closing = [(0, 2, None, f"{base + 3 * 3600}#1#1", rec)]
+    spark.createDataFrame(closing, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic/b")
+    states = dedup_customer_state(ingest_customers(lines_frame(spark, ["1#n#s#c#CA#1"])))
+    messages = read_topic_stream(spark, path=f"{scratch}/topic/*/", max_files_per_trigger=1)
+    streams.stream_hourly_totals(messages, states, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got = [(r["state"], r["hour_start_epoch"], r["sales"]) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert got == [("CA", base, 5)]
