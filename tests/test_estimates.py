@@ -56,3 +56,32 @@ def test_sample_estimates_scale_back_up(spark, folder):
     est = insights.sampled_sales_rollup(sales, states, fraction=0.5).where("level = 0")
     lines = est.agg(F.sum("sampled_lines")).first()[0]
     assert 0.4 * sales.count() < lines < 0.6 * sales.count()
+
+
+def test_heavy_customers_when_one_holds_a_third_of_all_lines(spark):
+    # Made-up sales: customer 1 has a third of the lines, customers 2-4 about 2% each,
+    # and the rest are spread thinly over many customers.
+    n = 30000
+    df = spark.range(n, numPartitions=12).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1))
+        .when(F.col("id") % 50 == 1, F.lit(2))
+        .when(F.col("id") % 50 == 2, F.lit(3))
+        .when(F.col("id") % 50 == 4, F.lit(4))
+        .otherwise((F.col("id") % 9973) + 100)
+        .cast("int").alias("customer_id"),
+        F.col("id").alias("epoch_seconds"),
+        F.lit(1).cast("bigint").alias("sales_price"),
+    )
+    exact = {r["customer_id"]: r["n"] / n for r in df.groupBy("customer_id").agg(F.count("*").alias("n")).collect()}
+    got = {r["customer_id"]: r["share_estimate"] for r in insights.approx_heavy_customers(df).collect()}
+    assert {c for c, s in exact.items() if s >= 0.01} <= set(got)
+    assert all(exact[c] >= 0.005 and abs(s - exact[c]) <= 0.1 * exact[c] for c, s in got.items())
+    assert abs(got[1] - 1 / 3) < 0.01
+
+
+def test_sampled_rollup_is_repeatable(spark, folder):
+    sales = jobs.valid_sales(spark, folder)
+    states = jobs.customer_states(spark, folder)
+    a = insights.sampled_sales_rollup(sales, states, fraction=0.2, seed=5)
+    b = insights.sampled_sales_rollup(sales, states, fraction=0.2, seed=5)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
