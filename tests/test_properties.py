@@ -88,3 +88,39 @@ def test_next_in_key_order_matches_lead_with_one_huge_key(spark):
     w = Window.partitionBy("k").orderBy("o")
     want = df.select("k", "o", F.lead("v").over(w).alias("next_v"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_rollup_equals_brute_force_on_skewed_odd_rows(spark):
+    import datetime
+    import random
+
+    import pandas as pd
+
+    rng = random.Random(11)
+    # Made-up sales: customer 1 holds a third of the lines; prices include refunds and zeros;
+    # times include pre-1970 seconds; customer 99 is unknown.
+    rows = []
+    for i in range(6000):
+        cust = 1 if i % 3 == 0 else rng.choice([2, 3, 4, 5, 99])
+        epoch = rng.choice([rng.randint(-5 * 86400, 0), rng.randint(1_450_000_000, 1_460_000_000)])
+        rows.append((epoch, cust, rng.randint(-50, 500)))
+    sales = spark.createDataFrame(rows, "epoch_seconds BIGINT, customer_id INT, sales_price BIGINT")
+    states = spark.createDataFrame(
+        [(1, "CA"), (2, "null"), (3, ""), (4, "ca"), (5, "CA")], "customer_id INT, state STRING")
+    got = spark_rows(rollup.sales_rollup(sales, states))[1]
+
+    state_of = {1: "CA", 2: "null", 3: "", 4: "ca", 5: "CA"}
+    base = datetime.datetime(1970, 1, 1)
+    records = []
+    for epoch, cust, price in rows:
+        t = base + datetime.timedelta(seconds=epoch)
+        records.append((state_of.get(cust, "null"), t.year, t.month, t.day, t.hour, price))
+    pdf = pd.DataFrame(records, columns=["state", "year", "month", "day", "hour", "price"])
+    want = []
+    for level in rollup.ALL_LEVELS:
+        keys = ["state", *rollup.TIME_PARTS[:level]]
+        for key, total in pdf.groupby(keys)["price"].sum().items():
+            key = key if isinstance(key, tuple) else (key,)
+            parts = list(key[1:]) + [None] * (4 - level)
+            want.append((key[0], level, *[None if p is None else int(p) for p in parts], int(total)))
+    assert got == sorted(want, key=repr)
