@@ -55,7 +55,9 @@ def duplicate_decisions(
     ).checkpoint()
 
     best = [F.min("rank").alias("winner"), F.count(F.lit(1)).alias("group_size")]
-    frequent = digests.freqItems(["digest"], min_share).select(F.explode("digest_freqItems").alias("digest"))
+    # As text, since the summary tells byte arrays apart by identity.
+    spelled = digests.select(F.hex("digest").alias("hex")).freqItems(["hex"], min_share)
+    frequent = spelled.select(F.explode("hex_freqItems").alias("hex")).select(F.unhex("hex").alias("digest")).distinct()
     # The summary may name other candidates when run again, so its outcome is fixed here.
     winners = digests.join(F.broadcast(frequent), "digest").groupBy("digest").agg(*best).checkpoint()
     decided = digests.join(F.broadcast(winners), "digest", "left")

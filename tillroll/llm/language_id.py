@@ -69,7 +69,7 @@ def _separator(samples: DataFrame, label: str, classes: list[str]) -> Separator:
     machines = []
     for a, b in combinations(classes, 2):
         two = samples.where(F.col(label).isin(a, b)).select("features", (F.col(label) == b).cast("double").alias("label"))
-        machines.append(LinearSVC(maxIter=40, regParam=1e-4, standardization=False).fit(two))
+        machines.append(LinearSVC(maxIter=12, regParam=1e-4, standardization=False).fit(two))
     weights = np.array([machine.coefficients.toArray() for machine in machines], np.float32)
     return Separator(classes, weights.reshape(len(machines), -1).T, np.array([m.intercept for m in machines]))
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, language_id, mixture, sanitise, simhash, url_rules, vector_search, warc
+from tillroll.llm import bpe, exact_dedup, language_id, mixture, passages, sanitise, simhash, url_rules, vector_search, warc
 from tillroll.plans.storage import new_run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -47,6 +47,11 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that also occur, nearly word for word, in an earlier document."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth embedding: ``query_id, rank, vec_id, score``."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", vector_search.quantised("embedding").alias("vector"))
