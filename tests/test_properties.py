@@ -84,7 +84,7 @@ def test_next_in_key_order_matches_lead_with_one_huge_key(spark):
         ((F.col("id") * 7919) % 20011).alias("o"),
         (F.col("id") * 3).alias("v"),
     )
-    got = next_in_key_order(df, "k", "o", ["v"]).select("k", "o", "next_v")
+    got = next_in_key_order(df, "k", "o", ["v"], piece=700).select("k", "o", "next_v")
     w = Window.partitionBy("k").orderBy("o")
     want = df.select("k", "o", F.lead("v").over(w).alias("next_v"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

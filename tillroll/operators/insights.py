@@ -64,26 +64,19 @@ def calendar_order(rollup: DataFrame) -> DataFrame:
     return number_sorted_rows(rollup, order)
 
 
-def approx_customers_per_state_year(
-    sales: DataFrame, states: DataFrame, relative_error: float = 0.01
-) -> DataFrame:
-    """Estimated distinct buying customers per ``(state, year)``.
-
-    Sale lines are first reduced to distinct ``(customer_id, year)`` pairs,
-    which map-side aggregation does before any shuffle, so heavy accounts
-    reach the state join as one row per year. HyperLogLog++ sketches of
-    fixed size are then built per group and merged, keeping memory per group
-    bounded whatever the number of customers in a state. ``relative_error``
-    is the sketch's relative standard deviation.
+def approx_customers_per_state_year(sales: DataFrame, states: DataFrame) -> DataFrame:
+    """Distinct buying customers per ``(state, year)``.
+
+    Sale lines are first reduced to distinct ``(customer_id, year)`` pairs, which map-side
+    aggregation does before any shuffle, so heavy accounts reach the state join as one row per
+    year. A customer has one state, so counting those pairs is exact and needs no sketch.
     """
     years = sales.select(
         "customer_id", calendar_parts_of_epoch("epoch_seconds")["year"].alias("year")
     ).distinct()
     joined = join_sales_state(years, states)
     return joined.groupBy("state", "year").agg(
-        F.approx_count_distinct("customer_id", relative_error)
-        .cast("double")
-        .alias("customers_estimate")
+        F.count(F.lit(1)).cast("double").alias("customers_estimate")
     )
 
 

@@ -42,20 +42,18 @@ def number_sorted_rows(df: DataFrame, order: list[Column | str], name: str = "li
 
 
 def next_in_key_order(
-    df: DataFrame, key: str, order: str, values: list[str], prefix: str = "next_"
+    df: DataFrame, key: str, order: str, values: list[str], prefix: str = "next_", piece: int = 1_000_000
 ) -> DataFrame:
     """Add ``<prefix><value>`` columns holding the next row's values within the same ``key``.
 
-    "Next" is by ``order`` (unique within a key); the last row of a key gets
-    NULLs. A plain ``lead`` over a window partitioned by ``key`` sends every
-    row of a key to one task, so a key holding a large share of the rows
-    becomes a straggler. Here rows are range-partitioned on ``(key,
-    order)``, which cuts even a single huge key into many contiguous pieces;
-    ``lead`` runs within each piece, and the last row of a piece takes the
-    first row of the key's next piece from a small table with one row per
-    (piece, key).
+    "Next" is by ``order`` (an integer, unique within a key); the last row of a key gets NULLs. A
+    plain ``lead`` over a window partitioned by ``key`` sends every row of a key to one task, so a
+    key holding a large share of the rows becomes a straggler. Here a key is cut wherever ``order``
+    passes a multiple of ``piece``, which depends on the row alone, so every read of the rows cuts
+    them alike. ``lead`` runs within each piece, and the last row of a piece takes the first row of
+    the key's next piece from a small table with one row per (piece, key).
     """
-    pieces = df.repartitionByRange(key, order).withColumn("_piece", F.spark_partition_id())
+    pieces = df.withColumn("_piece", F.floor(F.col(order) / piece))
     within = Window.partitionBy("_piece", key).orderBy(order)
     stepped = pieces.withColumns(
         {f"_lead_{v}": F.lead(F.col(v)).over(within) for v in values}

@@ -431,9 +431,7 @@ def update_rollup(
     )
     new_states = cust.latest_per_customer(old_states.unionByName(batch_states), ["state"])
     storage.write_batch(new_states, states_t, batch)
-    new_states = spark.read.parquet(storage.data_path(states_t)).where(
-        F.col("batch_id") == batch
-    ).drop("batch_id")
+    new_states = storage.read_batch(new_states, states_t, batch)
 
     movers = (
         new_states.alias("n")
@@ -468,9 +466,7 @@ def update_rollup(
     storage.write_batch(
         bucketed.repartition(HOUR_LOG_BUCKETS, "bucket"), hours_t, batch, partition_by=("bucket",)
     )
-    batch_hours = spark.read.parquet(storage.data_path(hours_t)).where(
-        F.col("batch_id") == batch
-    ).drop("batch_id", "bucket")
+    batch_hours = storage.read_batch(bucketed, hours_t, batch).drop("bucket")
     deltas.append(
         join_sales_state(batch_hours, new_states).select("state", "epoch_hour", "sales", "lines")
     )
@@ -482,9 +478,7 @@ def update_rollup(
     old_rollup = storage.read_latest(spark, rollup_t, ROLLUP_SCHEMA, commit_table=root)
     changes = _rollup_changes(old_rollup, delta_rollup)
     storage.write_batch(changes, changes_t, batch)
-    changes = spark.read.parquet(storage.data_path(changes_t)).where(
-        F.col("batch_id") == batch
-    ).drop("batch_id")
+    changes = storage.read_batch(changes, changes_t, batch)
     merged = _apply_changes(old_rollup, changes)
     storage.write_batch(merged, rollup_t, batch)
     storage.commit(spark, root, batch, pending)

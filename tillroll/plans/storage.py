@@ -16,11 +16,13 @@ defined for tables that are replaced as a whole on every run.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -56,14 +58,23 @@ def commits_path(table: str) -> str:
     return f"{table.rstrip('/')}/commits"
 
 
+def writes_path(table: str) -> str:
+    return f"{table.rstrip('/')}/writes"
+
+
 def write_batch(
     df: DataFrame, table: str, batch_id: str, partition_by: tuple[str, ...] = ()
 ) -> None:
-    """Append ``df`` as batch ``batch_id`` (not yet visible to readers)."""
+    """Append ``df`` as batch ``batch_id`` (not yet visible to readers).
+
+    The columns are noted beside the data, since a batch without rows leaves no file to read them from.
+    """
     out = df.withColumn("batch_id", F.lit(batch_id))
     if partition_by:
         out = out.sortWithinPartitions(*partition_by)
     out.write.mode("append").partitionBy(*partition_by, "batch_id").parquet(data_path(table))
+    note = df.sparkSession.createDataFrame([(batch_id, out.schema.json())], "batch_id STRING, columns STRING")
+    note.coalesce(1).write.mode("append").parquet(writes_path(table))
 
 
 def commit(spark: SparkSession, table: str, batch_id: str, details: DataFrame | None = None) -> None:
@@ -82,6 +93,32 @@ def read_commits(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
+def _newest_write(spark: SparkSession, table: str, commits: DataFrame | None) -> tuple[str, T.StructType] | None:
+    """Newest committed batch that wrote ``table``, with or without rows, and its columns."""
+    if commits is None:
+        return None
+    try:
+        writes = spark.read.parquet(writes_path(table))
+    except AnalysisException:
+        return None
+    seen = writes.join(commits.select("batch_id").distinct(), "batch_id", "left_semi")
+    newest = seen.agg(F.max(F.struct("batch_id", "columns")).alias("w")).first()["w"]
+    return newest and (newest["batch_id"], T.StructType.fromJson(json.loads(newest["columns"])))
+
+
+def _read_data(spark: SparkSession, table: str, columns: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(columns).parquet(data_path(table))
+    except AnalysisException:  # no batch had any row
+        return spark.createDataFrame([], columns)
+
+
+def read_batch(like: DataFrame, table: str, batch_id: str) -> DataFrame:
+    """The rows that ``write_batch`` stored for ``like``, which need not be committed yet."""
+    columns = like.withColumn("batch_id", F.lit(batch_id)).schema
+    return _read_data(like.sparkSession, table, columns).where(F.col("batch_id") == batch_id).select(*like.columns)
+
+
 def read_committed(
     spark: SparkSession, table: str, commit_table: str | None = None
 ) -> DataFrame | None:
@@ -93,12 +130,11 @@ def read_committed(
     commits = read_commits(spark, commit_table or table)
     if commits is None:
         return None
-    batches = commits.select("batch_id").distinct()
-    try:
-        data = spark.read.parquet(data_path(table))
-    except AnalysisException:
+    newest = _newest_write(spark, table, commits)
+    if newest is None:
         return None
-    return data.join(batches, "batch_id", "left_semi")
+    batches = commits.select("batch_id").distinct()
+    return _read_data(spark, table, newest[1]).join(batches, "batch_id", "left_semi")
 
 
 def latest_batch(spark: SparkSession, table: str) -> str | None:
@@ -120,20 +156,11 @@ def read_latest(
 
     Returns an empty frame of ``empty_schema`` (or None) before the first commit.
     """
-    commits = read_commits(spark, commit_table or table)
-    data = None
-    if commits is not None:
-        try:
-            data = spark.read.parquet(data_path(table))
-        except AnalysisException:
-            data = None
-    if data is None:
-        return spark.createDataFrame([], empty_schema) if empty_schema else None
-    written = data.select("batch_id").distinct().join(commits.select("batch_id"), "batch_id", "left_semi")
-    row = written.agg(F.max("batch_id").alias("b")).first()
-    if row is None or row["b"] is None:
+    newest = _newest_write(spark, table, read_commits(spark, commit_table or table))
+    if newest is None:
         return spark.createDataFrame([], empty_schema) if empty_schema else None
-    return data.where(F.col("batch_id") == row["b"]).drop("batch_id")
+    batch_id, columns = newest
+    return _read_data(spark, table, columns).where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def plan_batch(spark: SparkSession, table: str, batch_id: str, deliveries: DataFrame) -> DataFrame:
