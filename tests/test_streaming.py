@@ -91,9 +91,9 @@ def test_a_replayed_epoch_is_applied_once(spark, scratch):
     sales = spark.createDataFrame([(0, 1, 5), (3600, 2, 7)], "epoch_seconds BIGINT, customer_id INT, sales_price BIGINT")
     states = spark.createDataFrame([(1, "CA")], "customer_id INT, state STRING")
     table = f"{scratch}/rollup"
-    apply_sales_batch(spark, sales, states, table, 0)
-    apply_sales_batch(spark, sales, states, table, 0)  # the same epoch replayed after a failure
-    apply_sales_batch(spark, sales, states, table, 1)
+    apply_sales_batch(spark, sales, states, table, "first", 0)
+    apply_sales_batch(spark, sales, states, table, "first", 0)  # the same epoch replayed after a failure
+    apply_sales_batch(spark, sales, states, table, "second", 0)  # another stream also starts at 0
     totals = {r["state"]: r["sales"] for r in read_rollup(spark, table).where("level = 0").collect()}
     assert totals == {"CA": 10, "null": 14}
 

@@ -54,7 +54,7 @@ def _rollup_query(
     snapshot = snapshot_states(spark, states, table)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        apply_sales_batch(batch.sparkSession, batch, snapshot, table, epoch_id)
+        apply_sales_batch(batch.sparkSession, batch, snapshot, table, checkpoint, epoch_id)
 
     writer = sales.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
@@ -131,11 +131,11 @@ def stream_topic_rollup(
             rejects = batch.where(F.col("_reason").isNotNull()).select(
                 "topic_partition", "record_offset", "record_value", F.col("_reason").alias("reason")
             )
-            apply_rejects_batch(session, rejects, quarantine_table, epoch_id)
+            apply_rejects_batch(session, rejects, quarantine_table, checkpoint, epoch_id)
             valid = batch.where(F.col("_reason").isNull()).select(
                 *[F.col(f"_v_{n}").alias(n) for n in SALE_VALUES]
             )
-            apply_sales_batch(session, valid, snapshot, table, epoch_id)
+            apply_sales_batch(session, valid, snapshot, table, checkpoint, epoch_id)
         finally:
             batch.unpersist()
 

@@ -7,10 +7,12 @@ count per group. The batch's totals are added to the latest committed
 rollup and the sum becomes the next version; groups whose line count drops
 to zero disappear.
 
-The table's commit log records the streaming epoch id with every version.
+The table's commit log records the stream and its epoch id with every version.
 If Spark replays an epoch after a failure, the epoch is found in the log and
 skipped, so nothing is counted twice; if the job died before the commit, the
-half-written version is invisible and the replay redoes it.
+half-written version is invisible and the replay redoes it. A stream is known
+by its checkpoint folder: every new checkpoint numbers its epochs from 0 again,
+and several streams may feed one table in turn.
 """
 
 from __future__ import annotations
@@ -42,29 +44,34 @@ def snapshot_states(spark: SparkSession, states: DataFrame, table: str) -> DataF
     return storage.read_latest(spark, folder, STATE_SCHEMA)
 
 
-def _epoch_done(spark: SparkSession, table: str, epoch_id: int) -> bool:
+def _epoch_done(spark: SparkSession, table: str, stream: str, epoch_id: int) -> bool:
     commits = storage.read_commits(spark, table)
-    if commits is None or "epoch_id" not in commits.columns:
+    if commits is None or "stream" not in commits.columns:
         return False
-    return commits.where(F.col("epoch_id") == epoch_id).limit(1).count() > 0
+    return not storage.is_empty(commits.where((F.col("stream") == stream) & (F.col("epoch_id") == epoch_id)))
+
+
+def _commit_epoch(spark: SparkSession, table: str, batch: str, stream: str, epoch_id: int) -> None:
+    epoch = spark.range(1).select(F.lit(stream).alias("stream"), F.lit(epoch_id).alias("epoch_id"))
+    storage.commit(spark, table, batch, epoch)
 
 
 def apply_rejects_batch(
-    spark: SparkSession, rejects: DataFrame, table: str, epoch_id: int
+    spark: SparkSession, rejects: DataFrame, table: str, stream: str, epoch_id: int
 ) -> None:
-    """Append one micro-batch of rejected rows to ``table``, once per epoch."""
-    if _epoch_done(spark, table, epoch_id):
+    """Append one micro-batch of rejected rows to ``table``, once per epoch of ``stream``."""
+    if _epoch_done(spark, table, stream, epoch_id):
         return
     batch = storage.new_batch_id()
     storage.write_batch(rejects, table, batch)
-    storage.commit(spark, table, batch, spark.range(1).select(F.lit(epoch_id).alias("epoch_id")))
+    _commit_epoch(spark, table, batch, stream, epoch_id)
 
 
 def apply_sales_batch(
-    spark: SparkSession, sales: DataFrame, states: DataFrame, table: str, epoch_id: int
+    spark: SparkSession, sales: DataFrame, states: DataFrame, table: str, stream: str, epoch_id: int
 ) -> None:
-    """Add one micro-batch of typed valid sales to the rollup kept in ``table``."""
-    if _epoch_done(spark, table, epoch_id):
+    """Add one micro-batch of typed valid sales to the rollup kept in ``table``, once per epoch of ``stream``."""
+    if _epoch_done(spark, table, stream, epoch_id):
         return
     delta = rollup.rollup_from_hours(rollup.state_hour_sales(sales, states), with_lines=True)
     current = storage.read_latest(spark, table, ROLLUP_SCHEMA)
@@ -77,7 +84,7 @@ def apply_sales_batch(
     )
     batch = storage.new_batch_id()
     storage.write_batch(merged, table, batch)
-    storage.commit(spark, table, batch, spark.range(1).select(F.lit(epoch_id).alias("epoch_id")))
+    _commit_epoch(spark, table, batch, stream, epoch_id)
 
 
 def read_rollup(spark: SparkSession, table: str) -> DataFrame:
