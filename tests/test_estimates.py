@@ -79,9 +79,9 @@ def test_heavy_customers_when_one_holds_a_third_of_all_lines(spark):
     assert abs(got[1] - 1 / 3) < 0.01
 
 
-def test_sampled_rollup_is_repeatable(spark, folder):
+def test_sampled_rollup_does_not_depend_on_partitions(spark, folder):
     sales = jobs.valid_sales(spark, folder)
     states = jobs.customer_states(spark, folder)
     a = insights.sampled_sales_rollup(sales, states, fraction=0.2, seed=5)
-    b = insights.sampled_sales_rollup(sales, states, fraction=0.2, seed=5)
+    b = insights.sampled_sales_rollup(sales.repartition(7), states, fraction=0.2, seed=5)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -111,8 +111,10 @@ def sampled_sales_rollup(
     seed: int = 17,
     levels: Sequence[int] = ALL_LEVELS,
 ) -> DataFrame:
-    """Preview of the rollup from a Bernoulli sample of sale lines, scaled back up.
+    """Preview of the rollup from a sample of sale lines, scaled back up.
 
+    A line is drawn by a hash of its ``line_id`` and ``seed``, so that the same lines are drawn
+    however many tasks read them.
     The sample is drawn before any shuffle or join, so the preview costs a
     scan plus work proportional to ``fraction``. ``sales_estimate`` is the
     sampled sum divided by ``fraction``; ``sampled_lines`` says how many lines
@@ -120,7 +122,8 @@ def sampled_sales_rollup(
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    sample = sales.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.pmod(F.xxhash64("line_id", F.lit(seed)), F.lit(1 << 30)) < int(fraction * (1 << 30))
+    sample = sales.where(drawn)
     rolled = rollup_from_hours(state_hour_sales(sample, states), levels, with_lines=True)
     return rolled.select(
         "state", "level", "year", "month", "day", "hour",
