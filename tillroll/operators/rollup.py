@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import calendar_parts_of_hour, epoch_hour
+from tillroll.functions.calendar import calendar_parts_of_epoch, calendar_parts_of_hour, epoch_hour
 from tillroll.operators.enrich import join_sales_state
 
 TIME_PARTS = ("year", "month", "day", "hour")
@@ -112,6 +112,15 @@ def sales_rollup(
 
 
 def sum_by_grain(sales: DataFrame, states: DataFrame, level: int) -> DataFrame:
-    """Per-state totals at one grain, with only the parts that grain keeps."""
-    rolled = sales_rollup(sales, states, [level])
-    return rolled.select("state", *parts_of_level(level), "sales")
+    """Per-state totals at one grain, with only the parts that grain keeps.
+
+    Sales are first summed per customer at that grain, so coarse totals never shuffle hourly rows.
+    """
+    kept = parts_of_level(level)
+    parts = calendar_parts_of_epoch("epoch_seconds")
+    by_customer = (
+        sales.select("customer_id", "sales_price", *[parts[part].alias(part) for part in kept])
+        .groupBy("customer_id", *kept)
+        .agg(F.sum("sales_price").alias("sales"))
+    )
+    return join_sales_state(by_customer, states).groupBy("state", *kept).agg(F.sum("sales").alias("sales"))
