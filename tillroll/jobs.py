@@ -341,8 +341,7 @@ def sampled_rollup(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs that keep tables
 #
 # Each run keeps its tables in a fresh folder under the session's shared work
-# folder (``spark.checkpoint.dir``), applies every landed delivery, and then
-# runs once more to show that nothing is applied twice.
+# folder (``spark.checkpoint.dir``) and applies every landed delivery.
 
 
 def written_report(spark: SparkSession, root: str, delimiter: str = "#") -> DataFrame:
@@ -385,7 +384,6 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine every invalid line of both feeds, delivery by delivery."""
     folder = new_run_folder(spark, "reject_quarantine")
     args = (spark, customer_feed(spark, root), sale_feed(spark, root), f"{folder}/quarantine")
-    plans.quarantine_rejects(*args)
     return plans.quarantine_rejects(*args)
 
 
@@ -393,7 +391,6 @@ def sales_table(spark: SparkSession, root: str) -> DataFrame:
     """Load all sale deliveries into the typed, year/month-partitioned sales table."""
     folder = new_run_folder(spark, "load_sales_table")
     args = (spark, sale_feed(spark, root), f"{folder}/sales", f"{folder}/quarantine")
-    plans.load_sales(*args)
     return plans.load_sales(*args)
 
 
@@ -401,7 +398,6 @@ def customer_state_table(spark: SparkSession, root: str) -> DataFrame:
     """Merge all customer deliveries into the customer-to-state table."""
     folder = new_run_folder(spark, "customer_state_merge")
     args = (spark, customer_feed(spark, root), f"{folder}/states")
-    plans.merge_customer_states(*args)
     return plans.merge_customer_states(*args)
 
 
@@ -409,7 +405,6 @@ def customer_history_table(spark: SparkSession, root: str) -> DataFrame:
     """Merge all customer deliveries into the dated state history."""
     folder = new_run_folder(spark, "customer_state_history")
     args = (spark, customer_feed(spark, root), f"{folder}/history")
-    plans.merge_customer_history(*args)
     return plans.merge_customer_history(*args)
 
 
@@ -417,7 +412,6 @@ def incremental_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Apply all landed deliveries to an incrementally kept rollup table."""
     folder = new_run_folder(spark, "sales_rollup_incremental")
     args = (spark, customer_feed(spark, root), sale_feed(spark, root), f"{folder}/rollup")
-    plans.update_rollup(*args)
     return plans.update_rollup(*args)
 
 

@@ -461,11 +461,8 @@ def update_rollup(
             (-F.col("sales")).alias("sales"), (-F.col("lines")).alias("lines")))
 
     batch_hours = rollup.customer_hour_sales(_valid_sales(new_sale_lines, []))
-    # One file per bucket and batch: the hourly sums are small next to the lines they summarise.
     bucketed = batch_hours.withColumn("bucket", _customer_bucket())
-    storage.write_batch(
-        bucketed.repartition(HOUR_LOG_BUCKETS, "bucket"), hours_t, batch, partition_by=("bucket",)
-    )
+    storage.write_batch(bucketed, hours_t, batch, partition_by=("bucket",))
     batch_hours = storage.read_batch(bucketed, hours_t, batch).drop("bucket")
     deltas.append(
         join_sales_state(batch_hours, new_states).select("state", "epoch_hour", "sales", "lines")

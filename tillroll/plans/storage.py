@@ -71,7 +71,8 @@ def write_batch(
     """
     out = df.withColumn("batch_id", F.lit(batch_id))
     if partition_by:
-        out = out.sortWithinPartitions(*partition_by)
+        # Few files per partition value; Spark still splits large ones over several tasks.
+        out = out.hint("rebalance", *partition_by)
     out.write.mode("append").partitionBy(*partition_by, "batch_id").parquet(data_path(table))
     note = df.sparkSession.createDataFrame([(batch_id, out.schema.json())], "batch_id STRING, columns STRING")
     note.coalesce(1).write.mode("append").parquet(writes_path(table))
@@ -192,6 +193,11 @@ def new_deliveries(
 
 
 def lines_of(lines: DataFrame, pending: DataFrame, feed: str) -> DataFrame:
-    """The rows of ``lines`` that belong to the ``feed`` deliveries listed in ``pending``."""
+    """The rows of ``lines`` that belong to the ``feed`` deliveries listed in ``pending``.
+
+    Lines that landed before the earliest of them are left out in the scan, which skips their files.
+    """
     chosen = pending.where(F.col("feed") == feed).select("source_file", "landed_at")
-    return lines.join(chosen, ["source_file", "landed_at"], "left_semi")
+    earliest = chosen.agg(F.min("landed_at").cast("string")).first()[0]
+    since = F.lit(earliest).cast(chosen.schema["landed_at"].dataType)
+    return lines.where(F.col("landed_at") >= since).join(chosen, ["source_file", "landed_at"], "left_semi")
