@@ -44,3 +44,18 @@ def test_next_row_of_a_key_cut_into_pieces(spark):
     got = next_in_key_order(rows.withColumn("v", F.col("o")), "k", "o", ["v"], piece=700)
     assert got.where("next_v <= o").count() == 0
     assert got.where("next_v IS NULL").count() == rows.select("k").distinct().count()
+
+
+def test_deliveries_are_loaded_once(spark, scratch):
+    first = lines_frame(spark, [*SALES, "bad"], source="first")
+    both = first.unionByName(lines_frame(spark, SALES, source="second"))
+    for landed, rows in ((first, 2), (first, 2), (both, 4), (both, 4)):
+        assert batch.load_sales(spark, landed, f"{scratch}/sales", f"{scratch}/rejects").count() == rows
+
+
+def test_only_lines_since_the_earliest_new_delivery_are_scanned(spark, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/sale_feed.parquet")
+    newest = lines.select(F.lit("sales").alias("feed"), "source_file", "landed_at").orderBy(F.desc("landed_at")).limit(1)
+    chosen = storage.lines_of(lines, newest, "sales")
+    assert "GreaterThanOrEqual(landed_at" in chosen._jdf.queryExecution().executedPlan().toString()
+    assert chosen.count() == lines.join(newest, ["source_file", "landed_at"], "left_semi").count() > 0

@@ -50,3 +50,9 @@ def test_sales_are_pre_aggregated_before_the_join(spark, folder):
     plan = _optimized(jobs.sales_rollup(spark, folder))
     join_at = plan.index("Join LeftOuter")
     assert "Aggregate [customer_id" in plan[join_at:], plan
+
+
+def test_state_totals_never_group_by_time(spark, folder):
+    plan = _optimized(jobs.sales_by_state(spark, folder))
+    groups = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert groups and not any("hour" in line for line in groups), plan
