@@ -200,3 +200,10 @@ def test_shared_passages_are_cut_to_what_is_shared(spark):
     found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
     assert {(row.doc_id, row.of_doc_id) for row in found} == {(2, 1), (3, 1)}
     assert all(row.first_word >= 90 and row.end_word <= 170 for row in found if row.doc_id == 2)
+
+
+def test_stretches_of_shared_shingles_bridge_edits_but_not_gaps():
+    shared = np.array([1] * 30 + [0] * 5 + [1] * 30 + [0] * 40 + [1] * 50 + [0] * 3 + [1] * 2, bool)
+    assert list(passages.shared_stretches(shared, 46, 0.8)) == [(0, 65), (105, 160)]
+    assert not list(passages.shared_stretches(np.zeros(100, bool), 46, 0.8))
+    assert not list(passages.shared_stretches(np.ones(45, bool), 46, 0.8))
