@@ -207,3 +207,11 @@ def test_stretches_of_shared_shingles_bridge_edits_but_not_gaps():
     assert list(passages.shared_stretches(shared, 46, 0.8)) == [(0, 65), (105, 160)]
     assert not list(passages.shared_stretches(np.zeros(100, bool), 46, 0.8))
     assert not list(passages.shared_stretches(np.ones(45, bool), 46, 0.8))
+
+
+def test_passages_edited_in_the_middle_are_compared_as_a_whole():
+    mine = np.arange(86)
+    other = np.r_[0:40, 1000:1006, 46:86]
+    assert list(passages.compare_intervals(mine, other, 46, 0.8)) == [(0, 86, 0, 86, 80 / 92)]
+    apart = np.r_[0:60, 1000:1600, 70:110]
+    assert list(passages.compare_intervals(np.arange(110), apart, 46, 0.8)) == [(0, 60, 0, 60, 1.0)]
