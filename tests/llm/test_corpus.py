@@ -156,6 +156,18 @@ def test_personal_data_by_pattern_and_by_company(spark):
     assert sanitise.sanitised(rows.where("doc_id = 4")).first().text == "é👩 [email]"
 
 
+def test_similar_passages_always_share_an_anchor():
+    """Made-up numbers as words: a 50-word passage with one word changed, between unrelated words."""
+    random = np.random.default_rng(1)
+    run = passages.common_run(46, 0.8)
+    for changed in [*range(50)] * 10:
+        passage = random.integers(0, 10**6, 50)
+        edited = np.where(np.arange(50) == changed, -1, passage)
+        texts = [np.r_[random.integers(10**7, 10**8, 60), words, random.integers(10**7, 10**8, 60)] for words in (passage, edited)]
+        mine, other = (passages.anchors(passages.shingles([b"%d" % word for word in words]), run)[0] for words in texts)
+        assert np.intersect1d(mine, other).size
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.org/es/1", "http://EXAMPLE.org/en/12", "http://example.org?x", "https://b.com/de/", "https://b.com/fr/x#y", None, "b.com/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
