@@ -168,6 +168,19 @@ def test_similar_passages_always_share_an_anchor():
         assert np.intersect1d(mine, other).size
 
 
+def test_exact_passages_of_the_least_length_are_all_found(spark):
+    """Made-up numbers as words: each pair of documents has 50 words in common and nothing else."""
+    random = np.random.default_rng(2)
+    rows = []
+    for pair in range(150):
+        passage = random.integers(0, 10**6, 50)
+        for doc_id in (pair, 1000 + pair):
+            around = random.integers(10**7, 10**8, (2, 60))
+            rows.append((doc_id, " ".join(map(str, [*around[0], *passage, *around[1]]))))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1000 + pair, 60, 110, pair, 60, 110, 1.0) for pair in range(150)]
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.org/es/1", "http://EXAMPLE.org/en/12", "http://example.org?x", "https://b.com/de/", "https://b.com/fr/x#y", None, "b.com/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
