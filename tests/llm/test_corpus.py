@@ -181,6 +181,17 @@ def test_exact_passages_of_the_least_length_are_all_found(spark):
     assert sorted(map(tuple, found)) == [(1000 + pair, 60, 110, pair, 60, 110, 1.0) for pair in range(150)]
 
 
+def test_passages_are_found_behind_documents_that_hold_only_parts(spark):
+    """Made-up words: two earlier documents each have most of a passage that the two last ones share."""
+    run = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    texts = [
+        (1, f"{run(1000, 1060)} {run(0, 40)} {run(1100, 1160)}"), (2, f"{run(1200, 1260)} {run(12, 52)} {run(1300, 1360)}"),
+        (3, f"{run(1400, 1460)} {run(0, 52)} {run(1500, 1560)}"), (4, f"{run(1600, 1660)} {run(0, 52)} {run(1700, 1760)}"),
+    ]
+    found = passages.repeated_passages(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert [tuple(row) for row in found if row.of_doc_id == 3] == [(4, 60, 112, 3, 60, 112, 1.0)]
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.org/es/1", "http://EXAMPLE.org/en/12", "http://example.org?x", "https://b.com/de/", "https://b.com/fr/x#y", None, "b.com/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
