@@ -153,3 +153,15 @@ def test_hourly_watermark_ignores_sales_dated_after_their_message(spark, scratch
     streams.stream_hourly_totals(messages, states, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     got = [(r["state"], r["hour_start_epoch"], r["sales"]) for r in spark.read.parquet(f"{scratch}/out").collect()]
     assert got == [("CA", base, 5)]
+
+
+def test_sales_dated_after_their_message_are_kept_in_a_side_table(spark, scratch):
+    # Made-up messages: one sale on time, one dated a second after its message.
+    base = 1_600_000_000
+    rec = datetime.datetime.fromtimestamp(base, tz=datetime.timezone.utc)
+    rows = [(0, 0, None, f"{base}#1#5", rec), (0, 1, None, f"{base + 1}#1#9", rec)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{scratch}/topic/a")
+    messages = read_topic_stream(spark, path=f"{scratch}/topic/*/")
+    streams.stream_future_dated_sales(messages, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got = [(r["record_offset"], r["sales_price"], r["reason"]) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert got == [(1, 9, "dated_after_message")]

@@ -9,7 +9,7 @@ to run continuously.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -197,6 +197,30 @@ def stream_late_messages(
     return _start(writer, trigger)
 
 
+def _dated_after_message() -> Column:
+    return F.col("epoch_seconds") > F.unix_seconds(F.col("record_time"))
+
+
+def future_dated_sales(messages: DataFrame) -> DataFrame:
+    """Valid sales dated after their own message reached the topic, with the reason they are set aside."""
+    sales = valid_sale_values(messages, "record_value", ["topic_partition", "record_offset", "record_time"])
+    return sales.where(_dated_after_message()).withColumn("reason", F.lit("dated_after_message"))
+
+
+def stream_future_dated_sales(
+    messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append the sales that hourly totals leave out (see :func:`future_dated_sales`) to a Parquet table."""
+    writer = (
+        future_dated_sales(messages)
+        .writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return _start(writer, trigger)
+
+
 def hourly_totals_with_watermark(
     messages: DataFrame, states: DataFrame, watermark: str = "1 hour"
 ) -> DataFrame:
@@ -208,11 +232,10 @@ def hourly_totals_with_watermark(
     closed are dropped rather than revising emitted totals. Sales dated after
     their own message reached the topic (for instance milliseconds sent as
     seconds) cannot be on time for any hour and would drag the watermark
-    centuries ahead, so they are left to the full rollup and not used here.
+    centuries ahead, so they are not used here; :func:`stream_future_dated_sales`
+    records them in a table of their own.
     """
-    sales = valid_sale_values(messages, "record_value", ["record_time"]).where(
-        F.col("epoch_seconds") <= F.unix_seconds(F.col("record_time"))
-    )
+    sales = valid_sale_values(messages, "record_value", ["record_time"]).where(~_dated_after_message())
     timed = join_sales_state(
         sales.withColumn("sale_instant", F.timestamp_seconds("epoch_seconds")), states
     )
