@@ -6,14 +6,19 @@ Each function takes a session and the folder and reads the whole table it is mea
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact_dedup, language_id, mixture, passages, sanitise, simhash, url_rules, vector_search, warc
+from tillroll.llm import (
+    bpe, exact_dedup, language_id, lexical_search, merge_replay, merkle, mixture, passages, sanitise, simhash, url_rules,
+    vector_search, warc,
+)
 from tillroll.plans.storage import new_run_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER_RANKS = "byte_bpe_50k.tiktoken"
 URL_RULES = [
     url_rules.Rule("allow", "org", "/"),
     url_rules.Rule("block", "example.org", "/es/"),
@@ -38,6 +43,12 @@ def tokenizer_json(folder: str | None = None) -> str:
         return file.read()
 
 
+def tokenizer_ranks(folder: str | None = None) -> dict[bytes, int]:
+    """Token ids by their bytes, from the rank file in ``folder`` (see :func:`tokenizer_json`)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_RANKS), "rb") as file:
+        return merge_replay.read_ranks(file.read())
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, predicted from its text: ``doc_id, held_out, lang_pred, score``."""
     docs = _table(spark, folder, "documents")
@@ -115,3 +126,36 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(sanitise.spans_text(identifiers), 256).alias("base_sha256"),
         sanitise.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def replayed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's tokens by rank file, and of the bytes decoded from them."""
+    coded = merge_replay.encode_documents(_table(spark, folder, "documents"), tokenizer_ranks(), decoded=True)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("content", 256).alias("decoded_sha256"),
+    )
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best: ``item_id, rank, doc_id, score``."""
+    return lexical_search.best_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a Merkle tree per source, and whether it still leads to the root.
+
+    A fixed fifth of the documents is checked with its text in lower case, as if it had been altered.
+    """
+    docs = _table(spark, folder, "documents")
+    row = lambda text: merkle.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    proven = merkle.manifest(docs, row(F.col("text")), also=F.when(altered, row(lowered)))
+    folded = proven.withColumn("folded_root", merkle.folded(F.coalesce("also", "leaf"), F.col("path")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
