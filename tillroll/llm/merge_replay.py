@@ -10,7 +10,6 @@ right of a merged one are looked up anew. A word of any length costs in proporti
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
 from itertools import islice
@@ -36,6 +35,20 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
+def _pairs_of_bytes(data: bytes, starts_word: bytearray, ranks: dict[bytes, int]) -> dict[int, list[int]]:
+    """Positions of all mergeable pairs of single bytes within words, by rank."""
+    of_pair = np.full(1 << 16, -1, np.int64)
+    for token, rank in ranks.items():
+        if len(token) == 2:
+            of_pair[token[0] << 8 | token[1]] = rank
+    spelled = np.frombuffer(data, np.uint8).astype(np.int64)
+    found = of_pair[spelled[:-1] << 8 | spelled[1:]]
+    starts = np.flatnonzero((found >= 0) & (np.frombuffer(starts_word, np.uint8)[1 : len(found) + 1] == 0))
+    starts = starts[np.argsort(found[starts], kind="stable")]
+    present, firsts = np.unique(found[starts], return_index=True)
+    return dict(zip(present.tolist(), (part.tolist() for part in np.split(starts, firsts[1:]))))
+
+
 def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
     """Token ids of each word, whose bytes all have a rank.
 
@@ -49,42 +62,37 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
         starts_word[end] = 1
     after = list(range(1, len(data) + 2))  # by position of a token, the next one's; 0 once merged away
     before = list(range(-1, len(data)))
-    standing: defaultdict[int, list[int]] = defaultdict(list)
-    waiting: list[int] = []
-
-    def rank_at(start: int) -> int | None:
-        middle = after[start]
-        return None if not middle or starts_word[middle] else ranks.get(data[start : after[middle]])
-
-    def note(start: int, rank: int) -> None:
-        if rank not in standing:
-            heappush(waiting, rank)
-        standing[rank].append(start)
-
-    for start in range(len(data)):
-        if not starts_word[start + 1]:
-            rank = ranks.get(data[start : start + 2])
-            if rank is not None:
-                note(start, rank)
+    standing = _pairs_of_bytes(data, starts_word, ranks)
+    waiting = sorted(standing)
+    rank_of = ranks.get
     while waiting:
         rank = heappop(waiting)
         held = 0  # end of a word whose other pairs have to wait
         for start in sorted(standing.pop(rank)):
+            middle = after[start]
             if start < held:
-                note(start, rank)
-                continue
-            if rank_at(start) != rank:
+                touched = (start,)
+            elif not middle or starts_word[middle] or rank_of(data[start : after[middle]]) != rank:
                 continue  # a merge since then took one of its tokens
-            middle = after[start]
-            after[start], after[middle] = after[middle], 0
-            before[after[start]] = start
-            touched = (start,) if starts_word[start] else (before[start], start)
+            else:
+                end = after[start] = after[middle]
+                after[middle] = 0
+                before[end] = start
+                touched = (start,) if starts_word[start] else (before[start], start)
             for other in touched:
-                made = rank_at(other)
-                if made is not None:
-                    note(other, made)
-                    if made <= rank:
-                        held = starts_word.index(1, start + 1)
+                middle = after[other]
+                if not middle or starts_word[middle]:
+                    continue
+                made = rank_of(data[other : after[middle]])
+                if made is None:
+                    continue
+                if made in standing:
+                    standing[made].append(other)
+                else:
+                    standing[made] = [other]
+                    heappush(waiting, made)
+                if made <= rank and start >= held:
+                    held = starts_word.index(1, start + 1)
     found = []
     for start, end in zip(ends, ends[1:]):
         tokens = []
