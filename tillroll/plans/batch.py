@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.calendar import calendar_parts_of_epoch
 from tillroll.functions.render import check_delimiter
@@ -31,17 +32,13 @@ from tillroll.sources.text import scan_text_lines
 
 QUARANTINE_COLUMNS = ["feed", "line_id", "source_file", "line", "reason"]
 STATE_SCHEMA = "customer_id INT, state STRING, line_id BIGINT"
-HISTORY_SCHEMA_COLUMNS = ["line_id", "customer_id", "state", "valid_from", "valid_to", "is_current"]
 # Hash buckets of the per-customer hourly log; lookups of a few customers read only their buckets.
 HOUR_LOG_BUCKETS = 32
 ROLLUP_KEY = ["state", "level", "year", "month", "day", "hour"]
-ROLLUP_SCHEMA = (
-    "state STRING, level INT, year INT, month INT, day INT, hour INT, sales BIGINT, lines BIGINT"
-)
-HISTORY_SCHEMA = (
-    "line_id BIGINT, customer_id INT, state STRING, valid_from TIMESTAMP, "
-    "valid_to TIMESTAMP, is_current BOOLEAN"
+CHANGE_SCHEMA = (
+    "state STRING, level INT, year INT, month INT, day INT, hour INT, sales BIGINT, lines BIGINT, op STRING"
 )
+HISTORY_SCHEMA = "line_id BIGINT, customer_id INT, state STRING, landed_at TIMESTAMP"
 
 
 def _valid(parsed: DataFrame, layout_names: Iterable[str], keep: list[str]) -> DataFrame:
@@ -74,6 +71,38 @@ def _rejects(customer_lines: DataFrame | None, sale_lines: DataFrame | None) ->
     return out.select(*[F.col(c) if c in out.columns else F.lit(None).alias(c) for c in QUARANTINE_COLUMNS])
 
 
+def _sort_out(
+    parsed: DataFrame, feed: str, values: list[str], keep: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The valid rows (``keep`` and typed ``values``) and the quarantine rows of a parsed feed.
+
+    Both are written in one pass and read back, so the raw lines are scanned and parsed once. Of
+    valid lines only the typed columns are stored, of rejected ones only where they came from.
+    """
+    rejected = F.col("_reason").isNotNull()
+    origin = [
+        F.col(c) if c in parsed.columns and not isinstance(parsed.schema[c].dataType, T.StructType)
+        else F.lit(None).cast("bigint" if c == "line_id" else "string").alias(c)
+        for c in ("line_id", "source_file", "line")
+    ]
+    sorted_out = parsed.select(
+        *keep,
+        *[F.col(f"_v_{name}").alias(name) for name in values],
+        F.when(rejected, F.struct(*origin, F.col("_reason").alias("reason"))).alias("_rejected"),
+    ).checkpoint()
+    rejects = sorted_out.where("_rejected IS NOT NULL").select(F.lit(feed).alias("feed"), "_rejected.*")
+    valid = sorted_out.where("_rejected IS NULL").drop("_rejected")
+    return valid, rejects.select(*QUARANTINE_COLUMNS)
+
+
+def _sort_out_customers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return _sort_out(parse_customer_lines(lines), CUSTOMER_FEED, ["customer_id", "state"], ["line_id"])
+
+
+def _sort_out_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return _sort_out(parse_sale_lines(lines), SALES_FEED, ["epoch_seconds", "customer_id", "sales_price"], [])
+
+
 # ---------------------------------------------------------------- the report
 
 
@@ -114,20 +143,17 @@ def sales_report(
         sales_input if isinstance(sales_input, DataFrame)
         else _text_feed(spark, sales_input, min_partitions)
     )
-    customers = _valid_customers(customers_raw, ["line_id"])
-    sales = _valid_sales(sales_raw, [])
+    rejects = None
+    if quarantine_table is None:
+        customers, sales = _valid_customers(customers_raw, ["line_id"]), _valid_sales(sales_raw, [])
+    else:
+        customers, bad_customers = _sort_out_customers(customers_raw)
+        sales, bad_sales = _sort_out_sales(sales_raw)
+        rejects = bad_customers.unionByName(bad_sales)
     states = cust.dedup_customer_state(customers)
     rolled = rollup.sales_rollup(sales, states)
     report.write_report(report.report_lines(spark, rolled, delimiter), output_path)
-    if quarantine_table is not None:
-        rejects = _rejects(
-            customers_raw.select("line_id", "source_file", "line") if "source_file" in customers_raw.columns
-            else customers_raw.select("line_id", "line"),
-            sales_raw.select("line_id", "source_file", "line") if "source_file" in sales_raw.columns
-            else sales_raw.select("line_id", "line"),
-        )
-        if dict(rejects.dtypes).get("line_id", "bigint") != "bigint":
-            rejects = rejects.withColumn("line_id", F.lit(None).cast("bigint"))
+    if rejects is not None:
         batch = storage.new_batch_id()
         storage.write_batch(rejects, quarantine_table, batch)
         storage.commit(spark, quarantine_table, batch)
@@ -152,9 +178,10 @@ def build_rollup_table(
     quarantine_table, commit_table=table)``). Returns the committed rollup.
     """
     batch = storage.new_batch_id()
-    storage.write_batch(_rejects(customer_lines, sale_lines), quarantine_table, batch)
-    states = cust.dedup_customer_state(_valid_customers(customer_lines, ["line_id"]))
-    rolled = rollup.sales_rollup(_valid_sales(sale_lines, []), states)
+    customers, bad_customers = _sort_out_customers(customer_lines)
+    sales, bad_sales = _sort_out_sales(sale_lines)
+    storage.write_batch(bad_customers.unionByName(bad_sales), quarantine_table, batch)
+    rolled = rollup.sales_rollup(sales, cust.dedup_customer_state(customers))
     storage.write_batch(rolled, table, batch)
     storage.commit(spark, table, batch)
     return storage.read_latest(spark, table).select(*rollup.ROLLUP_COLUMNS)
@@ -290,58 +317,51 @@ def _sales_table(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- customer dimension
 
 
+def _committed(spark: SparkSession, table: str, schema: str, commit_table: str | None = None) -> DataFrame:
+    """Rows of all committed batches of ``table``, none before the first."""
+    rows = storage.read_committed(spark, table, commit_table)
+    return spark.createDataFrame([], f"{schema}, batch_id STRING") if rows is None else rows
+
+
+def _current_states(spark: SparkSession, table: str, commit_table: str | None = None) -> DataFrame:
+    """``customer_id, state, line_id`` of each customer's latest line in an appended states table."""
+    rows = _committed(spark, table, STATE_SCHEMA, commit_table)
+    return cust.latest_per_customer(rows, ["state"]).select("customer_id", "state", "line_id")
+
+
 def merge_customer_states(spark: SparkSession, customer_lines: DataFrame, table: str) -> DataFrame:
     """Merge new customer deliveries into the customer-to-state table; returns the table.
 
-    The state of a customer is that of its valid line with the highest
-    ``line_id``. Merging keeps, per customer, whichever of the stored and the
-    new line is later, so replaying or reordering deliveries can never put an
-    older line over a newer one.
+    The state of a customer is that of its valid line with the highest ``line_id``. A batch appends
+    one row for each customer it names, and reading keeps the latest row of each, so replaying or
+    reordering deliveries can never put an older line over a newer one.
     """
     batch = storage.new_batch_id()
     pending = storage.plan_batch(
         spark, table, batch, storage.new_deliveries(spark, table, customer_lines, CUSTOMER_FEED)
     )
-    if storage.is_empty(pending):
-        return storage.read_latest(spark, table, STATE_SCHEMA).select("customer_id", "state", "line_id")
-    new = _valid_customers(storage.lines_of(customer_lines, pending, CUSTOMER_FEED), ["line_id"])
-    current = storage.read_latest(spark, table, STATE_SCHEMA)
-    merged = cust.latest_per_customer(
-        current.unionByName(new.select("customer_id", "state", "line_id")), ["state"]
-    )
-    storage.write_batch(merged, table, batch)
-    storage.commit(spark, table, batch, pending)
-    return storage.read_latest(spark, table).select("customer_id", "state", "line_id")
+    if not storage.is_empty(pending):
+        new = _valid_customers(storage.lines_of(customer_lines, pending, CUSTOMER_FEED), ["line_id"])
+        storage.write_batch(cust.latest_per_customer(new, ["state"]), table, batch)
+        storage.commit(spark, table, batch, pending)
+    return _current_states(spark, table)
 
 
 def merge_customer_history(spark: SparkSession, customer_lines: DataFrame, table: str) -> DataFrame:
     """Merge new customer deliveries into the dated state history; returns the history.
 
-    Only customers with new valid lines are recomputed: their stored records
-    and new lines are re-ordered by ``line_id``, which closes the previously
-    current record at the landing time of the next line. Records of other
-    customers are carried over unchanged.
+    A batch appends its own lines only. Each record ends where the customer's next one, by
+    ``line_id``, begins; reading finds that out, so no stored record is ever written again.
     """
     batch = storage.new_batch_id()
     pending = storage.plan_batch(
         spark, table, batch, storage.new_deliveries(spark, table, customer_lines, CUSTOMER_FEED)
     )
-    if storage.is_empty(pending):
-        return storage.read_latest(spark, table, HISTORY_SCHEMA).select(*HISTORY_SCHEMA_COLUMNS)
-    new = _valid_customers(
-        storage.lines_of(customer_lines, pending, CUSTOMER_FEED), ["line_id", "landed_at"]
-    ).select("line_id", "customer_id", "state", "landed_at")
-    current = storage.read_latest(spark, table, HISTORY_SCHEMA)
-    touched = new.select("customer_id").distinct()
-    untouched = current.join(touched, "customer_id", "left_anti")
-    reopened = current.join(touched, "customer_id", "left_semi").select(
-        "line_id", "customer_id", "state", F.col("valid_from").alias("landed_at")
-    )
-    recomputed = cust.customer_state_history(reopened.unionByName(new))
-    merged = untouched.select(*HISTORY_SCHEMA_COLUMNS).unionByName(recomputed.select(*HISTORY_SCHEMA_COLUMNS))
-    storage.write_batch(merged, table, batch)
-    storage.commit(spark, table, batch, pending)
-    return storage.read_latest(spark, table).select(*HISTORY_SCHEMA_COLUMNS)
+    if not storage.is_empty(pending):
+        new = _valid_customers(storage.lines_of(customer_lines, pending, CUSTOMER_FEED), ["line_id", "landed_at"])
+        storage.write_batch(new.select("line_id", "customer_id", "state", "landed_at"), table, batch)
+        storage.commit(spark, table, batch, pending)
+    return cust.customer_state_history(_committed(spark, table, HISTORY_SCHEMA))
 
 
 # ---------------------------------------------------------------- incremental rollup
@@ -375,11 +395,12 @@ def _rollup_changes(current: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
-def _apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Next version: untouched groups kept, upserts written, deleted groups dropped."""
-    kept = current.alias("c").join(changes.alias("u"), _same_key("c", "u"), "left_anti")
-    upserts = changes.where(F.col("op") == "upsert").select(*ROLLUP_KEY, "sales", "lines")
-    return kept.select(*ROLLUP_KEY, "sales", "lines").unionByName(upserts)
+def _current_rollup(spark: SparkSession, changes_table: str, root: str) -> DataFrame:
+    """The rollup as the committed changes leave it: each group's last total, without emptied groups."""
+    last = _committed(spark, changes_table, CHANGE_SCHEMA, root).groupBy(*ROLLUP_KEY).agg(
+        F.max_by(F.struct("op", "sales", "lines"), "batch_id").alias("last")
+    )
+    return last.where("last.op = 'upsert'").select(*ROLLUP_KEY, "last.sales", "last.lines")
 
 
 def update_rollup(
@@ -387,15 +408,15 @@ def update_rollup(
 ) -> DataFrame:
     """Bring the rollup kept in ``folder`` up to date with every delivery not yet applied.
 
-    Keeps four tables under ``folder``: ``states`` (customer to state),
-    ``customer_hours`` (sales per customer and hour, appended per batch and
-    partitioned by a hash bucket of the customer, so looking up the history
-    of moved customers reads only their buckets),
-    ``rollup`` (with a line count per group), ``changes`` (per batch, the
-    groups upserted with their new totals and the groups deleted because no
-    line is left in them) and ``quarantine``; the commit log of ``folder``
-    itself records the deliveries of every applied batch and decides which
-    versions of the tables are visible.
+    Keeps four tables under ``folder``, to which a batch appends only what it
+    changes: ``states`` (customer to state), ``customer_hours`` (sales per
+    customer and hour, partitioned by a hash bucket of the customer, so
+    looking up the history of moved customers reads only their buckets),
+    ``changes`` (the groups upserted with their new totals and line counts,
+    and the groups deleted because no line is left in them) and
+    ``quarantine``. The rollup is the last change of every group. The commit
+    log of ``folder`` itself records the deliveries of every applied batch
+    and decides which rows of the tables are visible.
 
     A batch applies new customer lines before new sale lines. Sales of
     customers whose state changed (including customers seen for the first
@@ -404,9 +425,8 @@ def update_rollup(
     result equals the rollup over all lines applied so far.
     """
     root = folder.rstrip("/")
-    states_t, hours_t, rollup_t, quarantine_t, changes_t = (
-        f"{root}/states", f"{root}/customer_hours", f"{root}/rollup", f"{root}/quarantine",
-        f"{root}/changes",
+    states_t, hours_t, quarantine_t, changes_t = (
+        f"{root}/states", f"{root}/customer_hours", f"{root}/quarantine", f"{root}/changes",
     )
     batch = storage.new_batch_id()
     pending = storage.plan_batch(
@@ -418,25 +438,23 @@ def update_rollup(
         ),
     )
     if storage.is_empty(pending):
-        return storage.read_latest(spark, rollup_t, ROLLUP_SCHEMA, commit_table=root).select(
-            *rollup.ROLLUP_COLUMNS
-        )
+        return _current_rollup(spark, changes_t, root).select(*rollup.ROLLUP_COLUMNS)
     new_customer_lines = storage.lines_of(customer_lines, pending, CUSTOMER_FEED)
     new_sale_lines = storage.lines_of(sale_lines, pending, SALES_FEED)
-    storage.write_batch(_rejects(new_customer_lines, new_sale_lines), quarantine_t, batch)
-
-    old_states = storage.read_latest(spark, states_t, STATE_SCHEMA, commit_table=root)
-    batch_states = _valid_customers(new_customer_lines, ["line_id"]).select(
-        "customer_id", "state", "line_id"
-    )
+    customers, bad_customers = _sort_out_customers(new_customer_lines)
+    sales, bad_sales = _sort_out_sales(new_sale_lines)
+    storage.write_batch(bad_customers.unionByName(bad_sales), quarantine_t, batch)
+
+    old_states = _current_states(spark, states_t, root)
+    batch_states = cust.latest_per_customer(customers, ["state"])
+    storage.write_batch(batch_states, states_t, batch)
+    batch_states = storage.read_batch(batch_states, states_t, batch)
     new_states = cust.latest_per_customer(old_states.unionByName(batch_states), ["state"])
-    storage.write_batch(new_states, states_t, batch)
-    new_states = storage.read_batch(new_states, states_t, batch)
 
     movers = (
-        new_states.alias("n")
+        batch_states.alias("n")
         .join(old_states.alias("o"), "customer_id", "left")
-        .where(F.col("o.state").isNull() | (F.col("o.state") != F.col("n.state")))
+        .where(F.col("o.line_id").isNull() | (F.col("o.line_id") < F.col("n.line_id")))
         .select(
             "customer_id",
             F.coalesce(F.col("o.state"), F.lit(UNKNOWN_STATE)).alias("old_state"),
@@ -460,7 +478,7 @@ def update_rollup(
             F.col("old_state").alias("state"), "epoch_hour",
             (-F.col("sales")).alias("sales"), (-F.col("lines")).alias("lines")))
 
-    batch_hours = rollup.customer_hour_sales(_valid_sales(new_sale_lines, []))
+    batch_hours = rollup.customer_hour_sales(sales)
     bucketed = batch_hours.withColumn("bucket", _customer_bucket())
     storage.write_batch(bucketed, hours_t, batch, partition_by=("bucket",))
     batch_hours = storage.read_batch(bucketed, hours_t, batch).drop("bucket")
@@ -472,13 +490,7 @@ def update_rollup(
         delta = delta.unionByName(part)
     delta_rollup = rollup.rollup_from_hours(delta, with_lines=True)
 
-    old_rollup = storage.read_latest(spark, rollup_t, ROLLUP_SCHEMA, commit_table=root)
-    changes = _rollup_changes(old_rollup, delta_rollup)
+    changes = _rollup_changes(_current_rollup(spark, changes_t, root), delta_rollup)
     storage.write_batch(changes, changes_t, batch)
-    changes = storage.read_batch(changes, changes_t, batch)
-    merged = _apply_changes(old_rollup, changes)
-    storage.write_batch(merged, rollup_t, batch)
     storage.commit(spark, root, batch, pending)
-    return storage.read_latest(spark, rollup_t, ROLLUP_SCHEMA, commit_table=root).select(
-        *rollup.ROLLUP_COLUMNS
-    )
+    return _current_rollup(spark, changes_t, root).select(*rollup.ROLLUP_COLUMNS)

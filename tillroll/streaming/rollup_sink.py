@@ -2,15 +2,14 @@
 
 Each micro-batch is a bounded DataFrame, so it runs through the same batch
 operators as the batch jobs: sales are summed per customer and hour before
-the join with the customer states, then rolled up to five grains with a line
-count per group. The batch's totals are added to the latest committed
-rollup and the sum becomes the next version; groups whose line count drops
-to zero disappear.
+the join with the customer states, then rolled up to five grains. Only these
+totals are appended, so a micro-batch costs what it holds, however large the
+rollup has become; reading adds the totals of all batches up.
 
-The table's commit log records the stream and its epoch id with every version.
+The table's commit log records the stream and its epoch id with every batch.
 If Spark replays an epoch after a failure, the epoch is found in the log and
 skipped, so nothing is counted twice; if the job died before the commit, the
-half-written version is invisible and the replay redoes it. A stream is known
+half-written batch is invisible and the replay redoes it. A stream is known
 by its checkpoint folder: every new checkpoint numbers its epochs from 0 again,
 and several streams may feed one table in turn.
 """
@@ -24,9 +23,7 @@ from tillroll.operators import rollup
 from tillroll.plans import storage
 
 ROLLUP_KEY = ["state", "level", "year", "month", "day", "hour"]
-ROLLUP_SCHEMA = (
-    "state STRING, level INT, year INT, month INT, day INT, hour INT, sales BIGINT, lines BIGINT"
-)
+ROLLUP_SCHEMA = "state STRING, level INT, year INT, month INT, day INT, hour INT, sales BIGINT"
 STATE_SCHEMA = "customer_id INT, state STRING"
 
 
@@ -73,20 +70,15 @@ def apply_sales_batch(
     """Add one micro-batch of typed valid sales to the rollup kept in ``table``, once per epoch of ``stream``."""
     if _epoch_done(spark, table, stream, epoch_id):
         return
-    delta = rollup.rollup_from_hours(rollup.state_hour_sales(sales, states), with_lines=True)
-    current = storage.read_latest(spark, table, ROLLUP_SCHEMA)
-    merged = (
-        current.select(*ROLLUP_KEY, "sales", "lines")
-        .unionByName(delta.select(*ROLLUP_KEY, "sales", "lines"))
-        .groupBy(*ROLLUP_KEY)
-        .agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines"))
-        .where(F.col("lines") != 0)
-    )
+    delta = rollup.rollup_from_hours(rollup.state_hour_sales(sales, states))
     batch = storage.new_batch_id()
-    storage.write_batch(merged, table, batch)
+    storage.write_batch(delta, table, batch)
     _commit_epoch(spark, table, batch, stream, epoch_id)
 
 
 def read_rollup(spark: SparkSession, table: str) -> DataFrame:
-    """The latest committed rollup: ``state, level, year, month, day, hour, sales``."""
-    return storage.read_latest(spark, table, ROLLUP_SCHEMA).select(*rollup.ROLLUP_COLUMNS)
+    """The rollup over all committed micro-batches: ``state, level, year, month, day, hour, sales``."""
+    deltas = storage.read_committed(spark, table)
+    if deltas is None:
+        return spark.createDataFrame([], ROLLUP_SCHEMA)
+    return deltas.groupBy(*ROLLUP_KEY).agg(F.sum("sales").alias("sales"))
