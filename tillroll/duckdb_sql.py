@@ -289,3 +289,50 @@ SELECT feed, source_file, reason, count(*) AS lines FROM (
   WHERE NOT (coalesce(len(f), 0) >= 3 AND v_epoch IS NOT NULL AND v_cust IS NOT NULL AND v_price IS NOT NULL))
 GROUP BY feed, source_file, reason
 """)
+
+SALES_BY_STATE_WHEN_SOLD = _with("""
+SELECT coalesce(then_state, 'null') AS state_when_sold, state AS state_reported, year(t)::INT AS year,
+       count(*) AS sale_lines, sum(sales_price)::BIGINT AS sales
+FROM (SELECT s.line_id, s.state, s.t, s.sales_price, arg_max(c.state, c.line_id) AS then_state
+      FROM enriched s LEFT JOIN customers c
+        ON c.customer_id = s.customer_id AND epoch_us(c.landed_at) <= s.epoch_seconds::HUGEINT * 1000000
+      GROUP BY ALL)
+GROUP BY ALL
+""")
+RETURNING_CUSTOMERS = _with("""
+, months AS (SELECT DISTINCT customer_id, state, year * 12::BIGINT + month - 1 AS m FROM parts WHERE sales_price > 0),
+firsts AS (SELECT customer_id, min(m) AS first FROM months GROUP BY customer_id),
+began AS (SELECT state, first, count(*) AS customers FROM firsts JOIN (SELECT DISTINCT customer_id, state FROM months) USING (customer_id) GROUP BY ALL)
+SELECT state, (first // 12)::INT AS first_year, (first % 12 + 1)::INT AS first_month, (m - first)::INT AS months_later,
+       count(*) AS buyers, any_value(customers) AS customers
+FROM months JOIN firsts USING (customer_id) JOIN began USING (state, first) GROUP BY state, first, m
+""")
+YEARLY_SALES_BEFORE_AND_AFTER_MENDING = _with(r"""
+, trimmed AS (
+  SELECT feed, line_id, len(f) AS n, f[5] AS state, trim(f[1], E' \t\r') AS a, trim(f[2], E' \t\r') AS b, trim(f[3], E' \t\r') AS c, trim(f[6], E' \t\r') AS z
+  FROM (SELECT 'c' AS feed, line_id, f FROM cust_checked WHERE line_id NOT IN (SELECT line_id FROM customers)
+        UNION ALL SELECT 's', line_id, f FROM sale_checked WHERE line_id NOT IN (SELECT line_id FROM sales))),
+typed AS (
+  SELECT feed, line_id, n, state,
+    CASE WHEN regexp_full_match(a, '[+-]?[0-9]+') THEN TRY_CAST(a AS BIGINT) END AS first,
+    CASE WHEN regexp_full_match(b, '[+-]?[0-9]+') THEN TRY_CAST(b AS INT) END AS second,
+    CASE WHEN regexp_full_match(c, '[+-]?[0-9]+') THEN TRY_CAST(c AS BIGINT)
+         WHEN regexp_full_match(c, '[$]?[+-]?[0-9]+[.][0-9][0-9]') THEN TRY_CAST(replace(replace(c, '$', ''), '.', '') AS BIGINT) END AS price,
+    CASE WHEN regexp_full_match(z, '[+-]?[0-9]+') THEN TRY_CAST(z AS INT)
+         WHEN regexp_full_match(z, '[0-9]{5}-[0-9]{4}') THEN left(z, 5)::INT END AS zip
+  FROM trimmed),
+more_customers AS (
+  SELECT line_id, customer_id, state FROM customers
+  UNION ALL SELECT line_id, first, state FROM typed
+  WHERE feed = 'c' AND n >= 6 AND first BETWEEN -2147483648 AND 2147483647 AND zip IS NOT NULL),
+more_sales AS (
+  SELECT epoch_seconds, customer_id, sales_price FROM sales
+  UNION ALL SELECT first, second, price FROM typed
+  WHERE feed = 's' AND n >= 3 AND first BETWEEN -9223372036854 AND 9223372036854 AND second IS NOT NULL AND price IS NOT NULL),
+more_states AS (SELECT customer_id, arg_max(state, line_id) AS state FROM more_customers GROUP BY customer_id),
+mended AS (
+  SELECT coalesce(state, 'null') AS state, year(make_timestamp(epoch_seconds * 1000000))::INT AS year, sum(sales_price)::BIGINT AS sales_mended
+  FROM more_sales LEFT JOIN more_states USING (customer_id) GROUP BY ALL)
+SELECT state, year, sales AS sales_reported, sales_mended
+FROM (SELECT state, year, sales FROM rollup5 WHERE level = 1) FULL JOIN mended USING (state, year)
+""")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.render import check_delimiter
 from tillroll.operators import customers as cust
-from tillroll.operators import enrich, insights, quality, report, rollup
+from tillroll.operators import enrich, insights, outlook, quality, report, rollup, timeline
 from tillroll.operators.ordering import number_sorted_rows
 from tillroll.operators.validate import (
     CUSTOMER_FEED,
@@ -30,6 +30,7 @@ from tillroll.operators.validate import (
     rejects_of,
 )
 from tillroll.plans import batch as plans
+from tillroll.plans.mending import mend_feeds
 from tillroll.plans.storage import new_run_folder
 from tillroll.sources.feeds import customer_feed, feed_manifest, sale_feed
 from tillroll.sources.topic import read_topic_stream
@@ -338,6 +339,44 @@ def sampled_rollup(spark: SparkSession, root: str) -> DataFrame:
     return insights.sampled_sales_rollup(valid_sales(spark, root), customer_states(spark, root))
 
 
+# ---------------------------------------------------------------- states and customers over time
+
+FIRST_YEAR = 2016
+
+
+def _landed_customers(spark: SparkSession, root: str) -> DataFrame:
+    lines = customer_feed(spark, root).select("line_id", "landed_at", "line")
+    return ingest_customers(lines, keep=["line_id", "landed_at"]).select("line_id", "landed_at", "customer_id", "state")
+
+
+def state_changes_of_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The upserts and deletes that each landed batch makes to the rollup."""
+    sales = ingest_sales(sale_feed(spark, root).select("landed_at", "line"))
+    return timeline.rollup_state_changes(_landed_customers(spark, root), sales)
+
+
+def moved_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly sales by the customer's state when buying and the state they are reported under."""
+    return timeline.sales_moved_between_states(_landed_customers(spark, root), valid_sales(spark, root))
+
+
+def returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each state and first month buy again in later months."""
+    return outlook.customer_retention(valid_sales(spark, root), customer_states(spark, root))
+
+
+def next_quarter_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's forecast sales for the three months after the recorded years 2016 to 2018."""
+    monthly = sales_by_month(spark, root)
+    return outlook.state_sales_forecast(monthly, FIRST_YEAR).select("state", "year", "month", "forecast")
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Each forecast method's mean absolute error per state on the last recorded quarter."""
+    histories = outlook.monthly_histories(sales_by_month(spark, root), FIRST_YEAR, 3)
+    return outlook.forecast_errors(histories).select("state", "errors.*")
+
+
 # ---------------------------------------------------------------- jobs that keep tables
 #
 # Each run keeps its tables in a fresh folder under the session's shared work
@@ -387,6 +426,11 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
     return plans.quarantine_rejects(*args)
 
 
+def mended_yearly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Mend rejected lines, storing what was changed; yearly sales per state before and after."""
+    return mend_feeds(spark, customer_feed(spark, root), sale_feed(spark, root), new_run_folder(spark, "mended_lines"))
+
+
 def sales_table(spark: SparkSession, root: str) -> DataFrame:
     """Load all sale deliveries into the typed, year/month-partitioned sales table."""
     folder = new_run_folder(spark, "load_sales_table")

@@ -8,4 +8,7 @@
 * ``ordering``  -- global line numbers and next-row lookups without single-task windows
 * ``quality``   -- per-delivery counts, manifest reconciliation, repeats, late lines
 * ``insights``  -- per-customer totals, rankings, calendar order and estimates
+* ``timeline``  -- customer states over time, changes to the rollup, sales by state when sold
+* ``mending``   -- rejected lines whose meaning is plain, and what they add
+* ``outlook``   -- returning customers and sales forecasts
 """
