@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -213,6 +214,27 @@ def test_archives_return_what_was_written(spark, scratch):
         assert (row.payload_bytes, row.payload_sha1) == (len(html or ""), hashlib.sha1((html or "").encode()).hexdigest())
         assert (row.record_type, row.refers_to) == (("revisit", "urn:page:2") if page_id == 1 else ("response", None))
     assert warc.read_record(b"WARC/1.1\r\nWARC-Type: response\r\n\r\n")[-1] == "no warc-record-id"
+    assert warc.archive_pages(rows.where("false"), f"{scratch}/none").count() == 0
+
+
+def test_damaged_archives_become_rows_that_say_so(spark, scratch):
+    """A made-up archive whose second of three records is overwritten, and one that ends too early."""
+    pages = [(f"urn:page:{i}", "http://x", b"page" * 9, hashlib.sha1(b"page" * 9).hexdigest(), None) for i in range(3)]
+    frames = [zstandard.ZstdCompressor(write_checksum=True).compress(warc.warc_record(*page, "1970-01-01T00:00:00Z")) for page in pages]
+    broken = frames[1][:-4] + bytes(4)
+    assert [damage and damage.split(" at ")[0] for _, damage in warc.records(frames[0] + broken + frames[2])] == [None, "damaged frame", None]
+    os.mkdir(f"{scratch}/archives")
+    with open(f"{scratch}/archives/cut.warc.zst", "wb") as file:
+        file.write(frames[0] + frames[1][:20])
+    found = [(row.record_id, row.fault) for row in warc.read_archives(spark, f"{scratch}/archives").collect()]
+    assert found == [("urn:page:0", None), (None, f"no whole frame at byte {len(frames[0])}")]
+
+
+def test_copies_refer_to_the_largest_id_also_without_ids(spark, scratch):
+    rows = spark.createDataFrame([*[(i, "u", "y" * 1500) for i in range(50)], (None, "u", "y" * 1500), (7, "u", "y" * 1500)], "page_id bigint, url string, html string")
+    found = warc.archive_pages(rows, f"{scratch}/archives").collect()
+    assert len(found) == 52 and sum(row.record_type == "response" for row in found) == 2
+    assert {row.refers_to for row in found} == {None, "urn:page:49"}
 
 
 def test_largest_inner_products(spark):

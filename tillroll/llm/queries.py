@@ -100,7 +100,7 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from the archives written here, without its payload."""
     archived = warc.archive_pages(_table(spark, folder, "pages"), f"{new_run_folder(spark, 'archives')}/pages")
-    page = lambda urn: F.substring_index(urn, ":", -1).cast("bigint")
+    page = lambda urn: F.substring_index(urn, ":", -1).try_cast("bigint")
     return archived.select(
         page("record_id").alias("page_id"),
         "payload_bytes",

@@ -29,7 +29,8 @@ EMPTY_FRAME = struct.pack("<II", SKIPPABLE[0], 0).decode()
 #: Pages that an archive's dictionary is trained on, and its size.
 DICTIONARY_PAGES = 200
 DICTIONARY_BYTES = 32 << 10
-ARCHIVE_BYTES = 64 << 20
+#: Parts into which the copies of one page are dealt while looking up what they repeat.
+SHARES = 16
 READ = (
     "record_id string, record_type string, target_uri string, refers_to string, "
     "payload binary, payload_bytes bigint, payload_sha1 string, fault string"
@@ -100,23 +101,30 @@ def _frame_end(data: memoryview, start: int) -> int:
             return at + 4 * (data[start + 4] >> 2 & 1)
 
 
-def records(archive: bytes) -> Iterator[bytes]:
-    """The decoded records of an archive, one frame at a time."""
+def records(archive: bytes) -> Iterator[tuple[bytes, str | None]]:
+    """The decoded records of an archive, one frame at a time, each with what is wrong with its frame.
+
+    Behind a frame that cannot be decoded reading goes on; where the end of a frame cannot be told,
+    the rest of the archive counts as one damaged record.
+    """
     data, at, reader = memoryview(archive), 0, zstandard.ZstdDecompressor()
     while at < len(data):
-        magic, size = struct.unpack_from("<II", data, at)
-        if magic in SKIPPABLE:
-            if at == 0 and magic == DICTIONARY:
-                content = bytes(data[8 : 8 + size])
+        try:
+            magic, size = struct.unpack_from("<II", data, at)
+            end = at + 8 + size if magic in SKIPPABLE else _frame_end(data, at)
+        except (ValueError, struct.error, zstandard.ZstdError):
+            yield b"", f"no whole frame at byte {at}"
+            return
+        try:
+            if magic == FRAME:
+                yield reader.decompressobj().decompress(data[at:end]), None
+            elif at == 0 and magic == DICTIONARY:
+                content = bytes(data[8:end])
                 if content[:4] == FRAME.to_bytes(4, "little"):
                     content = reader.decompressobj().decompress(content)
                 reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
-            at += 8 + size
-            continue
-        if magic != FRAME:
-            raise ValueError(f"no Zstandard frame at byte {at}")
-        end = _frame_end(data, at)
-        yield reader.decompressobj().decompress(data[at:end])
+        except zstandard.ZstdError:
+            yield b"", f"damaged frame at byte {at}"
         at = end
 
 
@@ -130,7 +138,7 @@ def _dictionary(pages: list[bytes]) -> zstandard.ZstdCompressionDict | None:
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write ``pages`` (``record_id``, ``uri``, ``payload``, ``payload_sha1``, ``refers_to``) to a new folder.
 
-    Each task writes one archive; there are enough for about 64 MB of payload in each.
+    Each partition of ``pages`` becomes one archive.
     """
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,9 +154,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             rows = zip(*(batch.column(name).to_pylist() for name in ("record_id", "uri", "payload", "payload_sha1", "refers_to")))
             yield pa.record_batch([pa.array([writer.compress(warc_record(*row, date)) for row in rows], pa.binary())], names=["frame"])
 
-    size = pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-    spread = pages.repartition(-(-size // ARCHIVE_BYTES) + 1)
-    packed = spread.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
+    packed = pages.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
     packed.write.option("lineSep", EMPTY_FRAME).text(folder)
 
 
@@ -165,8 +171,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for archive in chain.from_iterable(batch.column(0) for batch in batches):
             rows, size = [], 0
-            for data in records(archive.as_py()):
-                rows.append(read_record(data))
+            for data, damage in records(archive.as_py()):
+                rows.append((*[None] * 7, damage) if damage else read_record(data))
                 size += len(data)
                 if size > 4 << 20:
                     yield pa.record_batch(list(zip(*rows)), schema=schema)
@@ -184,22 +190,26 @@ def archive_pages(
 
     Of equal payloads of at least ``least_bytes`` bytes, the one with the largest id is stored and
     the others refer to it. A NULL payload counts as empty; rows that repeat an id are all written.
-    Record ids are ``urn:page:`` and the row's id.
+    Record ids are ``urn:page:`` and the row's id; rows without an id are stored in full.
+
+    Which pages are copies is decided from ids and digests alone. Pages then meet those decisions
+    by their own id, so they move once at most, and however many copies a page has, they stay
+    apart. Spark sizes the partitions of that join, and with them the archives.
     """
     named = pages.select(
         F.col(id_col).alias("id"),
         F.col(url_col).alias("uri"),
         F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload"),
     ).withColumn("payload_sha1", F.sha1("payload"))
-    first = (
-        named.where(F.octet_length("payload") >= least_bytes)
-        .groupBy("payload_sha1").agg(F.max("id").alias("stored"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    )
+    large = named.where((F.octet_length("payload") >= least_bytes) & F.col("id").isNotNull())
+    digests = large.select("id", "payload_sha1", F.pmod(F.xxhash64("id"), F.lit(SHARES)).alias("share")).checkpoint()
+    stored = digests.groupBy("payload_sha1").agg(F.max("id").alias("stored"), F.min("id").alias("first")).where("first != stored")
+    dealt = stored.select("payload_sha1", "stored", F.explode(F.array(*map(F.lit, range(SHARES)))).alias("share"))
+    copies = digests.join(dealt, ["payload_sha1", "share"]).where("id != stored").select("id", "payload_sha1", "stored").distinct()
     urn = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
-    rows = named.join(first, "payload_sha1", "left").select(
+    rows = named.join(copies, ["id", "payload_sha1"], "left").select(
         F.coalesce(urn("id"), F.lit("urn:page:")).alias("record_id"),
-        "uri", "payload", "payload_sha1",
-        F.when(F.col("stored") != F.col("id"), urn("stored")).alias("refers_to"),
+        "uri", "payload", "payload_sha1", urn("stored").alias("refers_to"),
     )
     write_archives(rows, folder)
     return read_archives(pages.sparkSession, folder)
