@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 import xxhash
 import zstandard
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -121,6 +125,24 @@ def test_tokens_equal_the_tokenizers_library(docs):
     assert sorted(row.text for row in found) == sorted(texts)
 
 
+@pytest.mark.parametrize("window", [bpe.TEXT_WINDOW, 16])
+def test_tokens_of_random_texts_with_mixed_white_space(monkeypatch, window):
+    monkeypatch.setattr(bpe, "TEXT_WINDOW", window)
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
+    draw, encoder = random.Random(window), bpe.Encoder(bpe.Merges.from_json(queries.tokenizer_json()))
+    alphabets = [["line", "1", " ", "\n", "end"], [" ", "\t", "\r\n", "a", "b's"], ["\x85", "\xa0", "\x1c", " ", "é", "漢", "'", "ll"], ["x", " ", "  ", "<|endoftext|>", "."]]
+    for _ in range(20):
+        texts = ["".join(draw.choices(draw.choice(alphabets), k=draw.randrange(60))) for _ in range(200)]
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [coded.ids for coded in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_the_encoder_travels_without_its_package():
+    packed = cloudpickle.dumps(bpe.Encoder(bpe.Merges.from_json(queries.tokenizer_json())))
+    lone = "import pickle, sys; print(len(pickle.load(sys.stdin.buffer).encode(['one two three'])[0]), 'tillroll' in sys.modules)"
+    ran = subprocess.run([sys.executable, "-I", "-c", lone], input=packed, capture_output=True, cwd="/")
+    assert ran.stdout.split() == [b"3", b"False"], ran.stderr
+
+
 def test_streamed_tokens_are_final():
     merges = bpe.Merges.from_json(queries.tokenizer_json())
     word = bytes(np.random.default_rng(2).choice(list(b"aeinrsthgo"), 5000).tolist())

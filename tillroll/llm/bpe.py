@@ -8,7 +8,7 @@ this kind. The longest one, measured in bytes, is the sufficient lookahead
 (:meth:`Merges.lookahead`): a token ending that far before the end of a window is final, whatever
 follows, and merging may start afresh right behind it.
 
-The encoder reads a text in windows, emits tokens once they are stable and keeps only the unstable
+The encoder reads a long text in windows, emits tokens once they are stable and keeps only the unstable
 rest, so what it needs beside the text and its tokens does not grow with a text or with a single
 endless word. The merges of a window's new words run together as array operations.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import codecs
 import json
+import pickle
 import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -26,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -200,32 +202,42 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text. A special token spelled out in a text gets its own id."""
         special = {mark: np.array([i], "<i4").tobytes() for mark, i in self.merges.special.items()}
-        words: list[list[str]] = []  # all but the first word of a part lack their leading space
-        firsts: list[str] = []
         parts = [self.marks.split(text) if self.marks else [text] for text in texts]
-        for part in chain.from_iterable(parts):
-            first, *others = [""] if part in special else BEFORE_WORD.split(part) if SPACES.search(part) else part.split(" ")
-            firsts.append(first)
-            words.append(others)
-        distinct = list(set(firsts) - {""})
-        begun = dict(zip(distinct, self._tokens(distinct, distinct))) | {"": b""}
-        met = set().union(*words)
-        new = list(met.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(met)
-        spaced = [" " + word for word in new]
-        self.known.update(zip(new, self._tokens(spaced, ["".join(spaced)])))
-        of_parts = zip(chain.from_iterable(parts), firsts, words)
+        plain = {part for own in parts for part in own if part not in special}
+        short = [part for part in plain if len(part) <= TEXT_WINDOW]
+        coded = special | dict(zip(short, self._short(short)))
         answers = []
         for own in parts:
-            packed = [
-                special.get(part) or begun[first] + b"".join(map(self.known.__getitem__, others))
-                for part, first, others in (next(of_parts) for _ in own)
-            ]
+            packed = [coded[part] if part in coded else b"".join(map(self._merged, self.pieces(part))) for part in own]
             answers.append(np.frombuffer(b"".join(packed), "<i4"))
         return answers
 
+    def _short(self, texts: list[str]) -> list[bytes]:
+        """Packed tokens of each text, put together from those of its words."""
+        cut = [BEFORE_WORD.split(text) if SPACES.search(text) else text.split(" ") for text in texts]
+        firsts, words = [own[0] for own in cut], [own[1:] for own in cut]  # all but the first lack their leading space
+        distinct = list(set(firsts))
+        begun = dict(zip(distinct, self._tokens(distinct, distinct)))
+        met = set().union(*words)
+        new = met.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = met
+        # White space at the end of a word, which only a text's last one can have, would run on into the next.
+        closed = [word for word in new if not word[-1:].isspace() and word]
+        open_ended = [word for word in new if word[-1:].isspace() or not word]
+        spaced = [" " + word for word in closed]
+        self.known.update(zip(closed, self._tokens(spaced, ["".join(spaced)])))
+        spaced = [" " + word for word in open_ended]
+        self.known.update(zip(open_ended, self._tokens(spaced, spaced)))
+        return [begun[first] + b"".join(map(self.known.__getitem__, own)) for first, own in zip(firsts, words)]
+
+    def _merged(self, pieces: list[str]) -> bytes:
+        """Packed tokens of ``pieces`` in a row."""
+        distinct = list(set(pieces))
+        merged = dict(zip(distinct, self.merges.merge([piece.encode() for piece in distinct])))
+        return b"".join(map(merged.__getitem__, pieces))
+
     def _tokens(self, words: list[str], texts: Iterable[str]) -> list[bytes]:
         """Packed tokens of each word. ``texts`` are the words, joined where no piece spans two."""
         if not words:
@@ -233,10 +245,10 @@ class Encoder:
         pieces = list(chain.from_iterable(chain.from_iterable(map(self.pieces, texts))))
         distinct = list(set(pieces))
         merged = dict(zip(distinct, self.merges.merge([piece.encode() for piece in distinct])))
-        tokens = list(map(merged.__getitem__, pieces))
+        tokens = [b"", *map(merged.__getitem__, pieces)]
         packed = b"".join(tokens)
-        read = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-        ends = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(pieces)))
+        read = np.cumsum([0, *map(len, pieces)])
+        ends = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))
         stops = ends[np.searchsorted(read, np.cumsum(np.fromiter(map(len, words), np.int64, len(words))))].tolist()
         return [packed[start:stop] for start, stop in zip([0, *stops], stops)]
 
@@ -262,12 +274,13 @@ def encode_documents(
     a text gets its own id. A NULL text counts as empty and has no tokens; repeated rows stay rows
     of their own.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Merges.from_json(tokenizer_json)))
+    # Pickled with its classes, so that executors need not have this package.
+    encoder = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(Encoder(Merges.from_json(tokenizer_json))))
     own = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = own.schema["doc_id"].dataType.simpleString()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder.value
+        known = pickle.loads(encoder.value)
         for batch in batches:
             ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
             cuts = np.flatnonzero(np.diff(ends // ANSWERED_BYTES)) + 1
