@@ -179,6 +179,21 @@ def test_personal_data_by_pattern_and_by_company(spark):
     assert sanitise.sanitised(rows.where("doc_id = 4")).first().text == "é👩 [email]"
 
 
+def test_revealing_terms_are_marked_wherever_they_occur(spark):
+    """Made-up people: one name stands far from its address, in other documents alone; copies prove nothing."""
+    draw = random.Random(1)
+    filler = lambda: " ".join("".join(draw.choices("aeioubdgklmnrst", k=4)) for _ in range(60))
+    texts = [f"Quirinius {filler()} q@x.example {filler()}" for _ in range(6)]
+    texts += [f"{filler()} QUIRINIUS, quiriniusx", f"Quirinius. {filler()}"[:40], "Zenobia z@x.example", "Zenobia z@x.example", "Zenobia z@x.example", None]
+    rows = spark.createDataFrame([*enumerate(texts + [filler() for _ in range(30)])], "doc_id bigint, text string")
+    found = {row.doc_id: {(s.kind, s.start, s.end) for s in row.spans} for row in sanitise.personal_data(rows, threshold=0.9).collect()}
+    at = texts[6].index("QUIRINIUS")
+    assert all(("term", 0, 9) in found[i] and len(found[i]) == 2 for i in range(6))
+    assert found[6] == {("term", at, at + 9)} and found[7] == {("term", 0, 9)}
+    assert all({kind for kind, _, _ in found[i]} == {"email"} for i in (8, 9, 10)) and not any(found[i] for i in range(11, 42))
+    assert sanitise.personal_data(rows.where("false")).count() == 0
+
+
 def test_similar_passages_always_share_an_anchor():
     """Made-up numbers as words: a 50-word passage with one word changed, between unrelated words."""
     random = np.random.default_rng(1)

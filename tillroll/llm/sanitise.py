@@ -1,20 +1,23 @@
 """Finding personal data, and the terms that would still reveal it.
 
 Four kinds of identifiers are found by their form: e-mail and IP addresses, card and telephone
-numbers. Removing them is not enough where a nearby term, a name for instance, stands for the same
-person. How much a term *t* reveals of an identifier *e* is measured over the whole corpus:
+numbers. Removing them is not enough where a term, a name for instance, stands for the same person.
+How much a term *t* reveals of an identifier *e* is measured by how often documents hold both:
 
     disclosure(t, e) = log(p(t, e) / (p(t) p(e))) / -log p(e)
 
 It is 1 when the term never occurs without the identifier, so that reading it tells all, and 0 when
-the two are independent. Terms above a threshold are marked beside the identifiers they reveal.
+the two are independent. Terms above a threshold are marked wherever they occur, in documents
+without the identifier too.
 
-Everything is DataFrame functions. Texts are read where they lie; only matches, the few characters
-around them and word counts are shuffled.
+Everything is DataFrame functions. Texts are read where they lie; matches and word counts are
+shuffled, and texts only where they hold revealing terms too many to broadcast.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +33,13 @@ KINDS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 TERM = "term"
-#: Characters on each side of an identifier that count as its context.
-CONTEXT_CHARS = 40
+#: Words that count as terms: letters that are no part of an address.
+LETTERS = r"(?<![\p{L}@._%+])\p{L}{3,}+(?![@._%+][\p{L}0-9])"
+#: Documents without personal data that are taken as read beforehand, so that in a small corpus an
+#: identifier does not pass for a common one.
+PRIOR_DOCUMENTS = 1000
+#: Rows up to which a table is broadcast; beyond, Spark joins it by a shuffle.
+BROADCAST_ROWS = 200_000
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -55,86 +63,86 @@ def _valid(kind: Column, value: Column) -> Column:
     )
 
 
-def _identifiers(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every row's identifiers with their places and contexts; rows without any keep one row of NULLs."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text_key(text).alias("text_key"), text.alias("text")
-    )
-    found = rows.select("*", *[F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias(kind) for kind, pattern in KINDS.items()])
+def _matches(rows: DataFrame, patterns: dict[str, Column]) -> DataFrame:
+    """Every match in the ``text`` of ``rows`` (with a ``row`` number) with its ``kind`` and place.
+
+    Rows without any keep one row of NULLs. Places are sums over the gaps between matches, so a
+    text with very many is never searched twice.
+    """
+    found = rows.select("*", *[F.regexp_extract_all("text", pattern, F.lit(0)).alias(kind) for kind, pattern in patterns.items()])
     by_kind = [
         F.when(
             F.size(kind) > 0,
             F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("values"), F.split("text", pattern, -1).alias("gaps")),
         )
-        for kind, pattern in KINDS.items()
+        for kind, pattern in patterns.items()
     ]
-    last = lambda part: F.right(part, F.lit(CONTEXT_CHARS))
     matches = lambda of: F.transform(
         of["values"],
-        lambda value, at: F.struct(
-            at.alias("at"),
-            value.alias("value"),
-            F.char_length(F.get(of["gaps"], at)).alias("gap"),
-            last(F.get(of["gaps"], at)).alias("before"),
-            F.left(F.get(of["gaps"], at + 1), F.lit(CONTEXT_CHARS)).alias("after"),
-        ),
+        lambda value, at: F.struct(at.alias("at"), value.alias("value"), F.char_length(F.get(of["gaps"], at)).alias("gap")),
     )
     listed = found.select("row", "doc_id", "text_key", F.explode_outer(F.array_compact(F.array(*by_kind))).alias("of"))
     each = listed.select("row", "doc_id", "text_key", "of.kind", F.explode_outer(matches(F.col("of"))).alias("match"))
     so_far = Window.partitionBy("row", "kind").orderBy("match.at")
     end = F.sum(F.col("match.gap") + F.char_length("match.value")).over(so_far)
-    return (
-        each.withColumn("end", end)
-        .withColumn("valid", F.coalesce(_valid(F.col("kind"), F.col("match.value")), F.lit(False)))
-        .select(
-            "row", "doc_id", "text_key", "kind", "valid", "end", (F.col("end") - F.char_length("match.value")).alias("start"),
-            "match.value", "match.before", "match.after",
-        )
+    return each.withColumn("end", end).select(
+        "row", "doc_id", "text_key", "kind", (F.col("end") - F.char_length("match.value")).alias("start"), "end", "match.value"
     )
 
 
-def _terms_nearby(identifiers: DataFrame) -> DataFrame:
-    """The words around each identifier with their places. Words that the context cuts are left out."""
-    side = lambda text, start, cut: F.struct(text.alias("text"), start.alias("start"), cut.alias("cut"))
-    before = side(F.col("before"), F.col("start") - F.char_length("before"), F.lit(0))
-    after = side(F.col("after"), F.col("end"), F.lit(1))
-    parts = (
-        identifiers.where("valid")
-        .withColumn("context", F.xxhash64("before", "after"))
-        .withColumn("side", F.explode(F.array(before, after)))
-        .withColumn("parts", F.regexp_extract_all("side.text", F.lit(r"\p{L}+|\P{L}+"), F.lit(0)))
-        .select("row", "doc_id", "text_key", "kind", "value", "context", "side", "parts", F.posexplode("parts").alias("at", "part"))
-    )
-    start = F.col("side.start") + F.aggregate(
-        F.slice("parts", 1, F.col("at")), F.lit(0).cast("bigint"), lambda total, part: total + F.char_length(part)
-    )
-    cut = (F.char_length("side.text") == CONTEXT_CHARS) & (
-        F.when(F.col("side.cut") == 0, F.col("at") == 0).otherwise(F.col("at") == F.size("parts") - 1)
-    )
-    return parts.where(F.regexp_like("part", F.lit(r"^\p{L}{3}")) & ~cut).select(
-        "row", "doc_id", "text_key", F.struct("kind", "value").alias("identifier"), "context",
-        F.lower("part").alias("term"), start.alias("start"), (start + F.char_length("part")).alias("end"),
-    )
+def _if_small(table: DataFrame) -> DataFrame:
+    """``table``, to be broadcast if it is small enough for that."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def _revealing(docs: DataFrame, text_col: str, identifiers: DataFrame, nearby: DataFrame, threshold: float, contexts: int) -> DataFrame:
-    """The pairs of ``identifier`` and ``term`` whose disclosure reaches ``threshold``."""
+def _terms(text: Column) -> Column:
+    return F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(LETTERS), F.lit(0))))
+
+
+def _revealing(texts: DataFrame, identifiers: DataFrame, threshold: float, contexts: int) -> DataFrame:
+    """The terms whose disclosure of some identifier reaches ``threshold``.
+
+    An identifier, and a term beside it, must occur in ``contexts`` different texts before they can
+    count, so copied documents prove nothing. Neither does what chance would bring about: among all
+    terms, fewer than one may be expected to keep an identifier company so often.
+    """
+    named = identifiers.where("valid").select("row", "text_key", F.struct("kind", "value").alias("identifier")).distinct()
+    recurring = (
+        named.groupBy("identifier", "text_key").count()
+        .groupBy("identifier").agg(F.sum("count").alias("with_identifier"), F.count(F.lit(1)).alias("texts"))
+        .where(F.col("texts") >= contexts)
+    )
+    holders = named.join(recurring, "identifier").select("text_key", "identifier", "with_identifier").distinct().checkpoint()
+    if holders.isEmpty():
+        return holders.select(F.lit("").alias("term"))
     together = (
-        nearby.groupBy("identifier", "term", "context").count()
-        .groupBy("identifier", "term").agg(F.sum("count").alias("both"), F.count(F.lit(1)).alias("contexts"))
-        .where(F.col("contexts") >= contexts)
+        texts.join(_if_small(holders), "text_key").select("text_key", "identifier", "with_identifier", _terms(F.col("text")).alias("term"))
+        .groupBy("identifier", "with_identifier", "term", "text_key").count()
+        .groupBy("identifier", "with_identifier", "term").agg(F.sum("count").alias("both"), F.count(F.lit(1)).alias("texts"))
+        .where(F.col("texts") >= contexts)
     )
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"\p{L}+"), F.lit(0))).alias("term"))
-    counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).checkpoint()
-    mentions = identifiers.where("valid").groupBy(F.struct("kind", "value").alias("identifier")).agg(F.count(F.lit(1)).alias("mentions"))
-    total = counts.agg(F.sum("with_term")).first()[0] or 1
-    share = F.least(F.lit(1.0), F.col("both") / F.col("with_term"))
-    return (
-        together.join(counts, "term").join(mentions, "identifier")
-        .where(1 - F.log(share) / F.log(F.least(F.lit(0.5), F.col("mentions") / F.lit(float(total)))) >= threshold)
-        .select("identifier", "term")
+    counts = texts.select(_terms(F.col("text")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).checkpoint()
+    rarity = F.log(F.col("with_identifier") / F.lit(float(texts.count() + PRIOR_DOCUMENTS)))
+    told = 1 - F.log(F.col("both") / F.col("with_term")) / rarity
+    by_chance = F.lit(math.log(max(1, counts.count()))) + F.col("texts") * rarity
+    return together.join(counts, "term").where((told >= threshold) & (by_chance < 0)).select("term").distinct().checkpoint()
+
+
+def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """The places of all ``revealing`` terms, in whatever case, in each text that holds some: ``text_key, terms``."""
+    held = (
+        texts.select("text_key", _terms(F.col("text")).alias("term")).join(_if_small(revealing), "term")
+        .groupBy("text_key").agg(F.array_join(F.collect_set("term"), "|").alias("any")).checkpoint()
     )
+    searched = texts.join(_if_small(held), "text_key").dropDuplicates(["text_key"])
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "any", F.lit(r")(?!\p{L})"))
+    found = _matches(searched.withColumns({"row": F.monotonically_increasing_id(), "doc_id": F.lit(None)}), {TERM: pattern})
+    return found.where("kind IS NOT NULL").groupBy("text_key").agg(F.collect_list(_span(F.col("kind"))).alias("terms"))
+
+
+def _span(kind: Column) -> Column:
+    order = F.array_position(F.array(*map(F.lit, [*KINDS, TERM])), kind)
+    return F.when(kind.isNotNull(), F.struct("start", order.alias("order"), "end", kind.alias("kind")))
 
 
 def personal_data(
@@ -143,19 +151,26 @@ def personal_data(
     """One row per row of ``docs`` with the ``spans`` of personal data in its text.
 
     ``spans`` holds structs of ``start``, ``kind`` and ``end`` in code points, end exclusive, by
-    start and then kind in the order of ``KINDS``; kind ``term`` marks a revealing word. A word
-    must stand beside the identifier in ``contexts`` different surroundings before it can count, so
-    copied documents prove nothing. Also returns ``doc_id`` and ``text_key``. A NULL text counts as
-    empty and has no spans; repeated rows stay rows of their own.
+    start and then kind in the order of ``KINDS``; kind ``term`` marks a revealing word (see
+    :func:`_revealing` for ``threshold`` and ``contexts``). Also returns ``doc_id`` and ``text_key``.
+    A NULL text counts as empty and has no spans; repeated rows stay rows of their own; an empty
+    table gives an empty result.
     """
-    identifiers = _identifiers(docs, id_col, text_col).checkpoint()
-    nearby = _terms_nearby(identifiers)
-    revealing = _revealing(docs, text_col, identifiers, nearby, threshold, contexts)
-    terms = nearby.join(revealing, ["identifier", "term"]).select("row", "doc_id", "text_key", F.lit(TERM).alias("kind"), "start", "end").distinct()
-    all_spans = identifiers.select("row", "doc_id", "text_key", F.when(F.col("valid"), F.col("kind")).alias("kind"), "start", "end").unionByName(terms)
-    order = F.array_position(F.array(*map(F.lit, [*KINDS, TERM])), F.col("kind"))
-    span = F.when(F.col("kind").isNotNull(), F.struct("start", order.alias("order"), "end", "kind"))
-    return all_spans.groupBy("row", "doc_id", "text_key").agg(F.array_sort(F.collect_list(span)).alias("spans")).drop("row")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(text_key(text).alias("text_key"), text.alias("text"))
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text_key(text).alias("text_key"), text.alias("text")
+    )
+    found = _matches(rows, {kind: F.lit(pattern) for kind, pattern in KINDS.items()})
+    identifiers = found.withColumn("valid", F.coalesce(_valid(F.col("kind"), F.col("value")), F.lit(False))).checkpoint()
+    marked = identifiers.groupBy("row", "doc_id", "text_key").agg(F.collect_list(_span(F.when(F.col("valid"), F.col("kind")))).alias("spans"))
+    revealing = _revealing(texts, identifiers, threshold, contexts)
+    if not revealing.isEmpty():
+        terms = _if_small(_term_spans(texts, revealing).checkpoint())
+        inside = lambda term: F.exists("spans", lambda span: (span["start"] <= term["start"]) & (term["end"] <= span["end"]))
+        others = F.filter(F.coalesce("terms", F.array()), lambda term: ~inside(term))
+        marked = marked.join(terms, "text_key", "left").withColumn("spans", F.concat("spans", others))
+    return marked.select("doc_id", "text_key", F.array_sort("spans").alias("spans"))
 
 
 def spans_text(spans: Column) -> Column:
