@@ -116,6 +116,20 @@ def test_mix_meets_its_targets(docs):
     assert mixture.mix(empty(docs))[1].count() == 0
 
 
+def test_documents_leave_in_the_order_of_the_mix(spark):
+    """Made-up documents of ten words; sources weigh 3, 1 and 2, and one has columns with awkward names."""
+    rows = [(i, " ".join(f"w{i}" for _ in range(10)), "abc"[i % 3], i) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, `a.b` bigint").withColumn("_copies", F.lit(1))
+    mixed = mixture.mixed_documents(docs, block_words=20)
+    assert mixed.columns == docs.columns
+    order = [row.source for row in mixed.collect()]
+    assert abs(len(order) - 2250) <= 3
+    shares = [order.count(source) / len(order) for source in "abc"]
+    for start in range(0, len(order) - 300, 300):
+        part = order[start : start + 300]
+        assert all(abs(part.count(source) / 300 - share) < 0.05 for source, share in zip("abc", shares))
+
+
 def test_tokens_equal_the_tokenizers_library(docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
     found = bpe.encode_documents(docs, queries.tokenizer_json(), decoded=True).collect()
@@ -164,6 +178,9 @@ def test_languages_of_unseen_texts(spark):
     found = language_id.identify(texts.where("doc_id >= 100"), model).collect()
     assert all(row.identified.lang == (row.lang if row.doc_id < 900 else "und") for row in found)
     assert all(0 <= row.identified.score <= 1 for row in found)
+    named = texts.withColumnsRenamed({"lang": "identified"})
+    assert language_id.with_known_language(named, model).columns == named.columns
+    assert language_id.with_known_language(named, model).count() == len(rows)
 
 
 def test_personal_data_by_pattern_and_by_company(spark):

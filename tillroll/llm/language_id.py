@@ -159,3 +159,9 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
         return docs.withColumn("identified", unknown)
     found = predicted(F.coalesce(F.col(text_col), F.lit("")))
     return docs.withColumn("identified", F.when(_has_letters(F.col(text_col)), found).otherwise(unknown))
+
+
+def with_known_language(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language can be told, with the columns of ``docs``, whatever their names."""
+    found = identify(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), model)
+    return found.where(found["identified.lang"] != UNDETERMINED).select("row.*")

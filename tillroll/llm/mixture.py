@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.rows import keep_rows, text_key
+from tillroll.llm.rows import arrange_rows, text_key
 from tillroll.operators.ordering import number_sorted_rows
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -130,7 +130,8 @@ def mix(
     The first table lists the mix in pieces: ``slot``, ``doc_id``, ``first_word`` (from 0) and
     ``words``; a document that crosses the end of a block has a piece in each. The second has a
     row per row of ``docs``: ``doc_id``, ``text_key``, ``size`` in words, ``source_no``,
-    ``source_size``, ``target`` of its source and ``taken``, the words taken, repeats counted.
+    ``source_size``, ``target`` of its source, ``taken``, the words taken, repeats counted, and
+    ``slots``, those that take its first word, in order.
 
     See :func:`source_targets` for the targets. The order of documents depends on their ids alone,
     so reruns agree. NULL texts and texts without words have size 0 and are never taken; a NULL
@@ -171,20 +172,24 @@ def mix(
     mixed = pieces.where("words > 0").select(
         "slot", "doc_id", (F.col("block") * block_words + F.col("from_word") - F.col("start")).alias("first_word"), "words"
     )
+    begins = F.when((F.col("words") > 0) & (F.col("block") * block_words + F.col("from_word") == F.col("start")), F.col("slot"))
     taken = (
         pieces.groupBy("row", "doc_id", "text_key", "size", "source_no")
-        .agg(F.coalesce(F.sum("words"), F.lit(0)).alias("taken"))
+        .agg(F.coalesce(F.sum("words"), F.lit(0)).alias("taken"), F.array_sort(F.collect_list(begins)).alias("slots"))
         .join(targets.select("source_no", "source_size", "target"), "source_no")
-        .select("doc_id", "text_key", "size", "source_no", "source_size", "target", "taken")
+        .select("doc_id", "text_key", "size", "source_no", "source_size", "target", "taken", "slots")
     )
     return mixed, taken
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings: object) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, whole texts only.
+    """The rows of ``docs`` as the mix takes them: as often and in its order, whole texts only.
 
-    The one document where a source's share ends is rounded to the nearer whole.
+    Each copy stands where the mix takes its first word, so long stretches of the result hold the
+    sources near their weights. The one document where a source's share ends is rounded to the
+    nearer whole.
     """
     _, taken = mix(docs, id_col, text_col, **settings)
-    whole = taken.where("size > 0").withColumn("copies", F.round(F.try_divide("taken", "size")))
-    return keep_rows(docs, whole, id_col, text_col)
+    whole = F.round(F.try_divide("taken", "size")).cast("int")
+    places = taken.where("size > 0").select("doc_id", "text_key", F.explode(F.slice("slots", F.lit(1), whole)).alias("place"))
+    return arrange_rows(docs, places, id_col, text_col)
