@@ -16,8 +16,7 @@ from tillroll.plans.storage import new_run_folder
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; texts that are NULL or hold no letters go."""
-    found = language_id.identify(docs, language_id.train(docs.where(~held_out())))
-    return found.where(found["identified.lang"] != language_id.UNDETERMINED).select(*docs.columns)
+    return language_id.with_known_language(docs, language_id.train(docs.where(~held_out())))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the training mix takes them to meet its sources' weights."""
+    """Documents as often as the training mix takes them, in the order that holds sources to their weights."""
     return mixture.mixed_documents(docs)
 
 
