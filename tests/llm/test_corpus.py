@@ -201,7 +201,7 @@ def test_revealing_terms_are_marked_wherever_they_occur(spark):
     draw = random.Random(1)
     filler = lambda: " ".join("".join(draw.choices("aeioubdgklmnrst", k=4)) for _ in range(60))
     texts = [f"Quirinius {filler()} q@x.example {filler()}" for _ in range(6)]
-    texts += [f"{filler()} QUIRINIUS, quiriniusx", f"Quirinius. {filler()}"[:40], "Zenobia z@x.example", "Zenobia z@x.example", "Zenobia z@x.example", None]
+    texts += [f"{filler()} QUIRINIUS, quiriniusx", f"Quirinius. {filler()}"[:40], *[f"Zenobia z@x.example {'then and there ' * 4} copy {name}" for name in ("one", "two", "three")], None]
     rows = spark.createDataFrame([*enumerate(texts + [filler() for _ in range(30)])], "doc_id bigint, text string")
     found = {row.doc_id: {(s.kind, s.start, s.end) for s in row.spans} for row in sanitise.personal_data(rows, threshold=0.9).collect()}
     at = texts[6].index("QUIRINIUS")

@@ -38,6 +38,8 @@ LETTERS = r"(?<![\p{L}@._%+])\p{L}{3,}+(?![@._%+][\p{L}0-9])"
 #: Documents without personal data that are taken as read beforehand, so that in a small corpus an
 #: identifier does not pass for a common one.
 PRIOR_DOCUMENTS = 1000
+#: Characters on each side of an identifier by which its surroundings are told apart.
+NEARBY = 40
 #: Rows up to which a table is broadcast; beyond, Spark joins it by a shuffle.
 BROADCAST_ROWS = 200_000
 
@@ -79,14 +81,18 @@ def _matches(rows: DataFrame, patterns: dict[str, Column]) -> DataFrame:
     ]
     matches = lambda of: F.transform(
         of["values"],
-        lambda value, at: F.struct(at.alias("at"), value.alias("value"), F.char_length(F.get(of["gaps"], at)).alias("gap")),
+        lambda value, at: F.struct(
+            at.alias("at"), value.alias("value"), F.char_length(F.get(of["gaps"], at)).alias("gap"),
+            F.xxhash64(F.right(F.get(of["gaps"], at), F.lit(NEARBY)), F.left(F.get(of["gaps"], at + 1), F.lit(NEARBY))).alias("context"),
+        ),
     )
     listed = found.select("row", "doc_id", "text_key", F.explode_outer(F.array_compact(F.array(*by_kind))).alias("of"))
     each = listed.select("row", "doc_id", "text_key", "of.kind", F.explode_outer(matches(F.col("of"))).alias("match"))
     so_far = Window.partitionBy("row", "kind").orderBy("match.at")
     end = F.sum(F.col("match.gap") + F.char_length("match.value")).over(so_far)
     return each.withColumn("end", end).select(
-        "row", "doc_id", "text_key", "kind", (F.col("end") - F.char_length("match.value")).alias("start"), "end", "match.value"
+        "row", "doc_id", "text_key", "kind", (F.col("end") - F.char_length("match.value")).alias("start"), "end",
+        "match.value", "match.context",
     )
 
 
@@ -102,29 +108,34 @@ def _terms(text: Column) -> Column:
 def _revealing(texts: DataFrame, identifiers: DataFrame, threshold: float, contexts: int) -> DataFrame:
     """The terms whose disclosure of some identifier reaches ``threshold``.
 
-    An identifier, and a term beside it, must occur in ``contexts`` different texts before they can
-    count, so copied documents prove nothing. Neither does what chance would bring about: among all
-    terms, fewer than one may be expected to keep an identifier company so often.
+    An identifier must stand in ``contexts`` different surroundings before it can count, and so must
+    those of its mentions that share a text with the term. So documents copied wholly or nearly
+    prove nothing. Neither does what chance would bring about: among all terms, fewer than one may
+    be expected to keep an identifier company so often.
     """
-    named = identifiers.where("valid").select("row", "text_key", F.struct("kind", "value").alias("identifier")).distinct()
+    named = identifiers.where("valid").select("row", "text_key", F.struct("kind", "value").alias("identifier"), "context")
+    mentions = (
+        named.groupBy("identifier", "context", "row").agg(F.first("text_key").alias("text_key"))
+        .groupBy("identifier", "context", "text_key").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    )
     recurring = (
-        named.groupBy("identifier", "text_key").count()
-        .groupBy("identifier").agg(F.sum("count").alias("with_identifier"), F.count(F.lit(1)).alias("texts"))
-        .where(F.col("texts") >= contexts)
+        mentions.groupBy("identifier", "context").agg(F.sum("rows").alias("rows"))
+        .groupBy("identifier").agg(F.sum("rows").alias("with_identifier"), F.count(F.lit(1)).alias("surroundings"))
+        .where(F.col("surroundings") >= contexts).drop("surroundings").checkpoint()
     )
-    holders = named.join(recurring, "identifier").select("text_key", "identifier", "with_identifier").distinct().checkpoint()
-    if holders.isEmpty():
-        return holders.select(F.lit("").alias("term"))
+    if recurring.isEmpty():
+        return recurring.select(F.lit("").alias("term"))
+    holders = mentions.join(_if_small(recurring), "identifier").select("text_key", "identifier", "context", "with_identifier").checkpoint()
     together = (
-        texts.join(_if_small(holders), "text_key").select("text_key", "identifier", "with_identifier", _terms(F.col("text")).alias("term"))
-        .groupBy("identifier", "with_identifier", "term", "text_key").count()
-        .groupBy("identifier", "with_identifier", "term").agg(F.sum("count").alias("both"), F.count(F.lit(1)).alias("texts"))
-        .where(F.col("texts") >= contexts)
+        texts.join(_if_small(holders), "text_key").select("identifier", "context", "with_identifier", _terms(F.col("text")).alias("term"))
+        .groupBy("identifier", "with_identifier", "term", "context").count()
+        .groupBy("identifier", "with_identifier", "term").agg(F.sum("count").alias("both"), F.count(F.lit(1)).alias("surroundings"))
+        .where(F.col("surroundings") >= contexts)
     )
     counts = texts.select(_terms(F.col("text")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).checkpoint()
     rarity = F.log(F.col("with_identifier") / F.lit(float(texts.count() + PRIOR_DOCUMENTS)))
-    told = 1 - F.log(F.col("both") / F.col("with_term")) / rarity
-    by_chance = F.lit(math.log(max(1, counts.count()))) + F.col("texts") * rarity
+    told = 1 - F.log(F.least(F.lit(1.0), F.col("both") / F.col("with_term"))) / rarity
+    by_chance = F.lit(math.log(max(1, counts.count()))) + F.col("surroundings") * rarity
     return together.join(counts, "term").where((told >= threshold) & (by_chance < 0)).select("term").distinct().checkpoint()
 
 
@@ -162,7 +173,7 @@ def personal_data(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text_key(text).alias("text_key"), text.alias("text")
     )
     found = _matches(rows, {kind: F.lit(pattern) for kind, pattern in KINDS.items()})
-    identifiers = found.withColumn("valid", F.coalesce(_valid(F.col("kind"), F.col("value")), F.lit(False))).checkpoint()
+    identifiers = found.withColumn("valid", F.col("kind").isNotNull() & _valid(F.col("kind"), F.col("value"))).checkpoint()
     marked = identifiers.groupBy("row", "doc_id", "text_key").agg(F.collect_list(_span(F.when(F.col("valid"), F.col("kind")))).alias("spans"))
     revealing = _revealing(texts, identifiers, threshold, contexts)
     if not revealing.isEmpty():
