@@ -327,3 +327,56 @@ def test_passages_edited_in_the_middle_are_compared_as_a_whole():
     assert list(passages.compare_intervals(mine, other, 46, 0.8)) == [(0, 86, 0, 86, 80 / 92)]
     apart = np.r_[0:60, 1000:1600, 70:110]
     assert list(passages.compare_intervals(np.arange(110), apart, 46, 0.8)) == [(0, 60, 0, 60, 1.0)]
+
+
+def test_documents_with_a_common_line_are_not_all_compared(spark, monkeypatch):
+    """Made-up numbers as words: all documents have one line, too short to be a passage, and nothing else in common."""
+    pairs = []
+    similar_around = passages._similar_around
+
+    def counted(linked, *args):
+        pairs.append(linked.select("doc_id", "of_doc_id").distinct().count())
+        return similar_around(linked, *args)
+
+    monkeypatch.setattr(passages, "_similar_around", counted)
+    random = np.random.default_rng(3)
+    line = random.integers(0, 10**6, 42)
+    compared = []
+    for count in (60, 120):
+        pairs.clear()
+        around = random.integers(10**7, 10**9, (count, 2, 60))
+        rows = [(i, " ".join(map(str, [*before, *line, *after]))) for i, (before, after) in enumerate(around)]
+        assert passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == 0
+        compared.append(sum(pairs))
+    assert compared[0] <= 2 * 60 and compared[1] <= 2 * 120
+
+
+def test_edited_passages_are_found_beside_a_common_line(spark):
+    """Made-up numbers as words: passages with random edits, each behind a line that all documents have.
+
+    Two texts hold a passage in common if the sets of its five-word shingles are similar enough.
+    """
+    random = np.random.default_rng(5)
+    line = random.integers(0, 10**6, 30)
+    parts = lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    rows, similar = [], set()
+    for pair in range(120):
+        passage = random.integers(10**6, 10**7, random.integers(50, 120)).tolist()
+        edited = list(passage)
+        for at in random.integers(0, len(passage), random.integers(0, 3)):
+            edited[at : at + random.integers(0, 3)] = random.integers(10**7, 10**8, random.integers(0, 3)).tolist()
+        mine, other = parts(passage), parts(edited)
+        if len(edited) >= 50 and len(mine & other) >= 0.8 * len(mine | other):
+            similar.add((1000 + pair, pair))
+        for doc_id, words in ((pair, passage), (1000 + pair, edited)):
+            around = random.integers(10**8, 10**9, (2, 40))
+            rows.append((doc_id, " ".join(map(str, [*around[0], *line, *words, *around[1]]))))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(similar) > 60
+    assert len(similar & {(row.doc_id, row.of_doc_id) for row in found}) >= 0.98 * len(similar)
+    assert all(row.doc_id == row.of_doc_id + 1000 for row in found)
+
+
+def test_windows_of_the_shorter_passage():
+    assert passages.shorter_windows(46, 0.8) == [(46, 5), (54, 6), (63, 7), (72, 8), (81, 9), (90, 10)]
+    assert passages.shorter_windows(46, 1.0) == [(46, 0)]
