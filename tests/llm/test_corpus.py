@@ -291,7 +291,12 @@ def test_copies_refer_to_the_largest_id_also_without_ids(spark, scratch):
     assert {row.refers_to for row in found} == {None, "urn:page:49"}
 
 
-def test_largest_inner_products(spark):
+@pytest.mark.parametrize("block, at_once, share", [(4096, 4096, 8), (16, 3, 1)])
+def test_largest_inner_products(spark, monkeypatch, block, at_once, share):
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", block)
+    monkeypatch.setattr(vector_search, "QUERIES_AT_ONCE", at_once)
+    monkeypatch.setattr(vector_search, "ROWS_AT_ONCE", at_once)
+    monkeypatch.setattr(vector_search, "PIVOT_SHARE", share)
     draw = np.random.default_rng(4)
     vectors = [(i, draw.normal(size=8).tolist()) for i in range(300)] + [(300 + i, [0.5] * 8) for i in range(100)]
     rows = spark.createDataFrame([*vectors, (500, None), (501, [float("nan")] * 8)], "vec_id bigint, x array<double>")
@@ -306,6 +311,19 @@ def test_largest_inner_products(spark):
     assert found == want
 
 
+def test_largest_inner_products_may_all_be_negative(spark):
+    """Queries that point away from all vectors; their best scores are far below zero."""
+    draw = np.random.default_rng(6)
+    x, asked = draw.integers(10**5, 10**6, (200, 4)).astype(float), -draw.integers(10**5, 10**6, (9, 4)).astype(float)
+    table = lambda rows, first: spark.createDataFrame([(first + i, row.tolist()) for i, row in enumerate(rows)], "vec_id bigint, vector array<double>")
+    found = {tuple(row) for row in vector_search.top_inner_products(table(x, 0), table(asked, 1000), 3).collect()}
+    score = asked @ x.T
+    best = np.argsort(-score, axis=1, kind="stable")[:, :3]
+    assert found == {(1000 + i, rank, int(j), int(score[i, j])) for i, row in enumerate(best) for rank, j in enumerate(row, 1)}
+    assert vector_search.top_inner_products(table(x, 0).where("false"), table(asked, 1000)).count() == 0
+    assert vector_search.top_inner_products(table(x, 0), table(asked, 1000).where("false")).count() == 0
+
+
 def test_shared_passages_are_cut_to_what_is_shared(spark):
     run = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
     texts = [(1, run(0, 200)), (2, f"{run(900, 990)} {run(50, 130)} {run(800, 850)}"), (3, run(0, 200).upper()), (4, run(60, 100)), (5, None), (None, run(0, 200))]
