@@ -26,6 +26,7 @@ def folder(data_root):
 @pytest.mark.parametrize("job, sql", [
     (jobs.moved_sales, duckdb_sql.SALES_BY_STATE_WHEN_SOLD),
     (jobs.returning_customers, duckdb_sql.RETURNING_CUSTOMERS),
+    (jobs.sales_after_refunds, duckdb_sql.MONTHLY_SALES_AFTER_REFUNDS),
     (jobs.mended_yearly_sales, duckdb_sql.YEARLY_SALES_BEFORE_AND_AFTER_MENDING),
 ])
 def test_jobs_match_duckdb(spark, folder, job, sql):

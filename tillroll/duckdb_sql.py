@@ -307,6 +307,20 @@ SELECT state, (first // 12)::INT AS first_year, (first % 12 + 1)::INT AS first_m
        count(*) AS buyers, any_value(customers) AS customers
 FROM months JOIN firsts USING (customer_id) JOIN began USING (state, first) GROUP BY state, first, m
 """)
+MONTHLY_SALES_AFTER_REFUNDS = _with("""
+, totals AS (
+  SELECT *, sum(sales_price) OVER (PARTITION BY customer_id ORDER BY epoch_seconds, line_id ROWS UNBOUNDED PRECEDING) AS total FROM parts),
+owing AS (
+  SELECT *, greatest(0, -min(total) OVER (PARTITION BY customer_id ORDER BY epoch_seconds, line_id ROWS UNBOUNDED PRECEDING)) AS owed FROM totals),
+heights AS (
+  SELECT *, total + owed AS height, owed - lag(owed, 1, 0) OVER (PARTITION BY customer_id ORDER BY epoch_seconds, line_id) AS open FROM owing),
+lowest AS (
+  SELECT *, min(height) OVER (PARTITION BY customer_id ORDER BY epoch_seconds, line_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS later
+  FROM heights)
+SELECT state, year, month, sum(sales_price)::BIGINT AS sales,
+       sum(CASE WHEN sales_price > 0 THEN greatest(0, later - (height - sales_price)) ELSE 0 END - open)::BIGINT AS sales_kept, sum(open)::BIGINT AS refunds_open
+FROM lowest GROUP BY ALL
+""")
 YEARLY_SALES_BEFORE_AND_AFTER_MENDING = _with(r"""
 , trimmed AS (
   SELECT feed, line_id, len(f) AS n, f[5] AS state, trim(f[1], E' \t\r') AS a, trim(f[2], E' \t\r') AS b, trim(f[3], E' \t\r') AS c, trim(f[6], E' \t\r') AS z

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.render import check_delimiter
 from tillroll.operators import customers as cust
-from tillroll.operators import enrich, insights, outlook, quality, report, rollup, timeline
+from tillroll.operators import enrich, insights, outlook, quality, refunds, report, rollup, timeline
 from tillroll.operators.ordering import number_sorted_rows
 from tillroll.operators.validate import (
     CUSTOMER_FEED,
@@ -365,6 +365,11 @@ def returning_customers(spark: SparkSession, root: str) -> DataFrame:
     return outlook.customer_retention(valid_sales(spark, root), customer_states(spark, root))
 
 
+def sales_after_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's monthly sales, with refunds booked in the month of the purchases they pay back."""
+    return refunds.refunds_to_purchase_month(valid_sales(spark, root), customer_states(spark, root))
+
+
 def next_quarter_sales(spark: SparkSession, root: str) -> DataFrame:
     """Each state's forecast sales for the three months after the recorded years 2016 to 2018."""
     monthly = sales_by_month(spark, root)
