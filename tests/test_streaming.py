@@ -165,3 +165,16 @@ def test_sales_dated_after_their_message_are_kept_in_a_side_table(spark, scratch
     streams.stream_future_dated_sales(messages, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     got = [(r["record_offset"], r["sales_price"], r["reason"]) for r in spark.read.parquet(f"{scratch}/out").collect()]
     assert got == [(1, 9, "dated_after_message")]
+
+
+@pytest.fixture
+def topic_of_two_files(spark, scratch):
+    """A folder whose topic table is a folder of two files with made-up messages: one late, one not a sale."""
+    sold = datetime.datetime(2020, 1, 1, tzinfo=datetime.timezone.utc)
+    rows = [(0, 0, "7", "1577836800#7#5", sold + datetime.timedelta(hours=2)), (0, 1, "7", "1577836800#7#5", sold), (1, 0, None, "no sale", sold)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).repartition(2).write.parquet(f"{scratch}/sale_topic.parquet")
+    return scratch
+
+
+def test_late_messages_of_a_topic_kept_in_several_files(spark, topic_of_two_files):
+    assert [tuple(row) for row in jobs.topic_late_messages(spark, topic_of_two_files).collect()] == [(0, 0, 1577836800, 7200)]

@@ -471,7 +471,8 @@ def incremental_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _topic_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_topic_stream(spark, path=root, file_glob="sale_topic.parquet")
+    # A stream opens a plain path only if it is a folder; a pattern also matches a table kept as one file.
+    return read_topic_stream(spark, path=f"{root.rstrip('/')}/sale_topic[.]parquet")
 
 
 def topic_rollup(spark: SparkSession, root: str, drop_resent: bool = False) -> DataFrame:
