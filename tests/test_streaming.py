@@ -178,3 +178,8 @@ def topic_of_two_files(spark, scratch):
 
 def test_late_messages_of_a_topic_kept_in_several_files(spark, topic_of_two_files):
     assert [tuple(row) for row in jobs.topic_late_messages(spark, topic_of_two_files).collect()] == [(0, 0, 1577836800, 7200)]
+
+
+def test_rejects_of_a_topic_kept_in_several_files(spark, topic_of_two_files):
+    found = jobs.topic_rejects(spark, topic_of_two_files).collect()
+    assert [(row.topic_partition, row.record_offset, row.record_value) for row in found] == [(1, 0, "no sale")]
