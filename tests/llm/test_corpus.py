@@ -247,6 +247,21 @@ def test_passages_are_found_behind_documents_that_hold_only_parts(spark):
     assert [tuple(row) for row in found if row.of_doc_id == 3] == [(4, 60, 112, 3, 60, 112, 1.0)]
 
 
+def test_differently_edited_passages_are_all_linked(spark):
+    """Made-up numbers as words: one passage with another word changed in every document, and a copy of the third."""
+    random = np.random.default_rng(7)
+    passage = random.integers(0, 10**6, 120)
+    rows = []
+    for doc_id, changed in enumerate([10, 30, 50, 70, 90, 110, 50]):
+        around = random.integers(10**7, 10**8, (2, 60))
+        rows.append((doc_id, " ".join(map(str, [*around[0], *np.where(np.arange(120) == changed, -1 - doc_id, passage), *around[1]]))))
+    rows[6] = (6, rows[2][1])
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    pairs = {(row.doc_id, row.of_doc_id) for row in found}
+    assert {pair for pair in pairs if pair[0] < 6} == {(later, first) for later in range(6) for first in range(later)}
+    assert (6, 2) in pairs
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.org/es/1", "http://EXAMPLE.org/en/12", "http://example.org?x", "https://b.com/de/", "https://b.com/fr/x#y", None, "b.com/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")

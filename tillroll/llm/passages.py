@@ -10,11 +10,13 @@ Rows that meet are linked to the first document among them rather than to each o
 passage found in very many documents linear. Linked anchors are joined to intervals, widened to hold
 the whole passage around them, and the shingles of both intervals are then compared in full.
 
-The first document may hold only a part of a passage that later ones share in full. What was linked but
-not found similar is therefore described anew, by the rarest shingles of each window, of which similar
-windows always share one. A line that very many documents have says nothing then unless what surrounds
-it is shared too: documents with only a shorter line in common are not compared with each other. Rows are linked to the first ones that remain, four times as many in every turn, until
-each is found or has been among the first itself.
+The first document may hold only a part of a passage that later ones share in full, and two passages like
+the first one may be like each other too. What was linked but is no copy of an earlier passage is therefore
+described anew, by the rarest shingles of each window, of which similar windows always share one. A line
+that very many documents have says nothing then unless what surrounds it is shared too: documents with only
+a shorter line in common are not compared with each other. Rows are linked to the first ones that remain,
+four times as many in every turn, until each is a copy or has been among the first itself. A copy needs no
+more links: the passage it repeats has them.
 """
 
 from __future__ import annotations
@@ -270,10 +272,10 @@ def _similar_around(
     )
 
 
-def _not_within(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """The ``rows`` that lie in none of the passages ``found`` in their document."""
-    passages = found.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("passages"))
-    holds = lambda passage: (passage["first_word"] <= F.col("first")) & (passage["end_word"] > F.col("last"))
+def _not_copied(rows: DataFrame, found: DataFrame, words: int) -> DataFrame:
+    """The ``rows``, each of so many ``words``, that lie in no passage ``found`` to be a copy of an earlier one."""
+    passages = found.where("similarity = 1").groupBy("doc_id").agg(F.collect_set(F.struct("first_word", "end_word")).alias("passages"))
+    holds = lambda passage: (passage["first_word"] <= F.col("first")) & (passage["end_word"] >= F.col("last") + words)
     return rows.join(passages, "doc_id", "left").where(~F.coalesce(F.exists("passages", holds), F.lit(False))).drop("passages")
 
 
@@ -331,7 +333,10 @@ def _described_by_rarity(rows: DataFrame, texts: DataFrame, run: int, least_word
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50, similarity: float = 0.8
 ) -> DataFrame:
-    """Passages of at least ``least_words`` words that an earlier document also has.
+    """Passages of at least ``least_words`` words that earlier documents also have.
+
+    A passage is listed with every earlier document that has a similar one. Copies are listed with
+    the first document that has the same text, whose own rows tell what else is similar.
 
     Columns: ``doc_id``, ``first_word``, ``end_word`` (exclusive), the same for the earlier
     document as ``of_doc_id``, ``of_first_word`` and ``of_end_word``, and the ``similarity`` of
@@ -360,7 +365,7 @@ def repeated_passages(
     linked = _linked_to_first(runs)
     passages = _similar_around(linked, F.col("of_first") - F.col("first"), own, run, least_words, similarity, folder)
     open_rows = _stored(
-        _in_several_documents(_not_within(linked.select(*runs.columns), passages)), f"{folder}/open"
+        _in_several_documents(_not_copied(linked.select(*runs.columns), passages, run // 3 + SHINGLE_WORDS)), f"{folder}/open"
     )
     texts = _stored(own.join(open_rows.select("doc_id").distinct(), "doc_id", "left_semi"), f"{folder}/texts")
     rows = _stored(_described_by_rarity(open_rows, texts, run, least_words, similarity, folder), f"{folder}/rare")
@@ -370,4 +375,5 @@ def repeated_passages(
             return passages.distinct()
         found = _similar_around(linked, F.lit(0), texts, run, least_words, similarity, f"{folder}/{turn}")
         passages = passages.union(found)
-        rows = _stored(_in_several_documents(_not_within(linked.where("doc_id > after").select(*rows.columns).distinct(), found)), f"{folder}/{turn}/rows")
+        later = linked.where("doc_id > after").select(*rows.columns).distinct()
+        rows = _stored(_in_several_documents(_not_copied(later, found, SHINGLE_WORDS)), f"{folder}/{turn}/rows")
