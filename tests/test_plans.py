@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.conftest import lines_frame
 from tillroll import jobs
 
 
@@ -56,3 +57,13 @@ def test_state_totals_never_group_by_time(spark, folder):
     plan = _optimized(jobs.sales_by_state(spark, folder))
     groups = [line for line in plan.splitlines() if "Aggregate [" in line]
     assert groups and not any("hour" in line for line in groups), plan
+
+
+def test_repeated_lines_are_dealt_over_more_tasks_in_larger_tables(spark, scratch):
+    for files in (1, 3):
+        lines = lines_frame(spark, ["1#1#1", "1#1#1", "2#1#1", "no sale"])
+        lines.repartition(files, "line_id").write.parquet(f"{scratch}/{files}/sale_feed.parquet")
+        found = jobs.repeated_sale_lines(spark, f"{scratch}/{files}")
+        splits = spark.read.parquet(f"{scratch}/{files}/sale_feed.parquet").rdd.getNumPartitions()
+        assert "hashpartitioning(line#" in (plan := found._jdf.queryExecution().toString()) and f", {8 * splits}), REPARTITION_BY_NUM" in plan
+        assert [tuple(row) for row in found.collect()] == [("1#1#1", 2, 1)]

@@ -32,7 +32,7 @@ from tillroll.operators.validate import (
 from tillroll.plans import batch as plans
 from tillroll.plans.mending import mend_feeds
 from tillroll.plans.storage import new_run_folder
-from tillroll.sources.feeds import customer_feed, feed_manifest, sale_feed
+from tillroll.sources.feeds import customer_feed, feed_manifest, sale_feed, small_tasks
 from tillroll.sources.topic import read_topic_stream
 from tillroll.streaming import jobs as streams
 from tillroll.streaming.rollup_sink import read_rollup
@@ -282,7 +282,7 @@ def manifest_check(spark: SparkSession, root: str) -> DataFrame:
 def repeated_sale_lines(spark: SparkSession, root: str) -> DataFrame:
     """Valid sale texts occurring more than once, with copies and deliveries."""
     return quality.duplicate_sale_lines(
-        filter_valid_sales(sale_feed(spark, root).select(*DELIVERY, "line"))
+        filter_valid_sales(sale_feed(spark, root).select(*DELIVERY, "line")), small_tasks(spark, root, "sale_feed")
     )
 
 

@@ -104,8 +104,13 @@ def delivery_reconciliation(
     )
 
 
-def duplicate_sale_lines(valid_sale_lines: DataFrame) -> DataFrame:
-    """Valid sale line texts on at least two rows, with copies and distinct deliveries holding them."""
+def duplicate_sale_lines(valid_sale_lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Valid sale line texts on at least two rows, with copies and distinct deliveries holding them.
+
+    Nearly all texts differ, so each task holds nearly all its lines: ``tasks`` says over how many to deal them.
+    """
+    if tasks:
+        valid_sale_lines = valid_sale_lines.repartition(tasks, "line")
     per_text = valid_sale_lines.groupBy("line").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(*DELIVERY).alias("deliveries"),

@@ -40,6 +40,14 @@ def spread_lines(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def small_tasks(spark: SparkSession, root: str, name: str) -> int:
+    """How many tasks to deal the lines of a feed table over where each must hold its lines in memory.
+
+    The number grows with the table, so a task's share does not.
+    """
+    return spark.read.parquet(table_path(root, name)).rdd.getNumPartitions() * SPREAD_PER_SPLIT
+
+
 def read_feed_table(
     spark: SparkSession, root: str, name: str, min_partitions: int | None = None
 ) -> DataFrame:
