@@ -67,3 +67,16 @@ def test_repeated_lines_are_dealt_over_more_tasks_in_larger_tables(spark, scratc
         splits = spark.read.parquet(f"{scratch}/{files}/sale_feed.parquet").rdd.getNumPartitions()
         assert "hashpartitioning(line#" in (plan := found._jdf.queryExecution().toString()) and f", {8 * splits}), REPARTITION_BY_NUM" in plan
         assert [tuple(row) for row in found.collect()] == [("1#1#1", 2, 1)]
+
+
+def _small_feeds(spark, folder):
+    lines_frame(spark, ["1#n#s#c#CA#1"]).write.parquet(f"{folder}/customer_feed.parquet")
+    lines_frame(spark, ["0#1#5", "3600#1#2", "0#2#1"]).write.parquet(f"{folder}/sale_feed.parquet")
+    return 8 * spark.read.parquet(f"{folder}/sale_feed.parquet").rdd.getNumPartitions()
+
+
+def test_rollup_per_delivery_is_dealt_over_more_tasks_in_larger_tables(spark, scratch):
+    tasks = _small_feeds(spark, scratch)
+    found = jobs.delivery_rollup_deltas(spark, scratch)
+    assert f", {tasks}), REPARTITION_BY_NUM" in _plan(found)
+    assert {(row.state, row.sales) for row in found.where("level = 0").collect()} == {("CA", 7), ("null", 1)}

@@ -313,7 +313,7 @@ def delivery_rollup_deltas(spark: SparkSession, root: str) -> DataFrame:
         *DELIVERY, "customer_id", rollup.epoch_hour("epoch_seconds").alias("epoch_hour")
     ).agg(F.sum("sales_price").alias("sales"))
     joined = enrich.join_sales_state(hourly, customer_states(spark, root))
-    return rollup.rollup_from_hours(joined, extra_keys=DELIVERY)
+    return rollup.rollup_from_hours(joined, extra_keys=DELIVERY, tasks=small_tasks(spark, root, "sale_feed"))
 
 
 # ---------------------------------------------------------------- rankings and estimates

@@ -25,6 +25,7 @@ from tillroll.operators.enrich import join_sales_state
 
 TIME_PARTS = ("year", "month", "day", "hour")
 ALL_LEVELS = (4, 3, 2, 1, 0)
+HOURS_PER_DEAL = 30 * 24
 ROLLUP_COLUMNS = ("state", "level", "year", "month", "day", "hour", "sales")
 
 
@@ -67,13 +68,18 @@ def rollup_from_hours(
     levels: Sequence[int] = ALL_LEVELS,
     extra_keys: Sequence[str] = (),
     with_lines: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Roll ``state, epoch_hour, sales[, lines]`` rows up to the requested levels.
 
     ``extra_keys`` are grouped at every level (for example a delivery id).
     The result has ``extra_keys``, ``state, level, year, month, day, hour,
     sales`` and, with ``with_lines``, the number of sale lines per group.
+    Where ``extra_keys`` leave little to sum, a task holds nearly all its rows
+    at every level: ``tasks`` deals them, about a month of a group together.
     """
+    if tasks:
+        hourly = hourly.repartition(tasks, *extra_keys, "state", F.floor(F.col("epoch_hour") / HOURS_PER_DEAL))
     levels = sorted({int(level) for level in levels}, reverse=True)
     for level in levels:
         parts_of_level(level)
