@@ -80,3 +80,10 @@ def test_rollup_per_delivery_is_dealt_over_more_tasks_in_larger_tables(spark, sc
     found = jobs.delivery_rollup_deltas(spark, scratch)
     assert f", {tasks}), REPARTITION_BY_NUM" in _plan(found)
     assert {(row.state, row.sales) for row in found.where("level = 0").collect()} == {("CA", 7), ("null", 1)}
+
+
+def test_state_changes_are_dealt_over_more_tasks_in_larger_tables(spark, scratch):
+    tasks = _small_feeds(spark, scratch)
+    found = jobs.state_changes_of_rollup(spark, scratch)
+    assert f", {tasks}), REPARTITION_BY_NUM" in _plan(found)
+    assert {(row.state, row.change, row.sales) for row in found.where("level = 0").collect()} == {("CA", "upsert", 7), ("null", "upsert", 1)}

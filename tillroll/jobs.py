@@ -352,7 +352,7 @@ def _landed_customers(spark: SparkSession, root: str) -> DataFrame:
 def state_changes_of_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The upserts and deletes that each landed batch makes to the rollup."""
     sales = ingest_sales(sale_feed(spark, root).select("landed_at", "line"))
-    return timeline.rollup_state_changes(_landed_customers(spark, root), sales)
+    return timeline.rollup_state_changes(_landed_customers(spark, root), sales, small_tasks(spark, root, "sale_feed"))
 
 
 def moved_sales(spark: SparkSession, root: str) -> DataFrame:

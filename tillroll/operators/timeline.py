@@ -46,7 +46,7 @@ def state_spans(customers: DataFrame) -> DataFrame:
     )
 
 
-def rollup_state_changes(customers: DataFrame, sales: DataFrame) -> DataFrame:
+def rollup_state_changes(customers: DataFrame, sales: DataFrame, tasks: int | None = None) -> DataFrame:
     """What every landed batch does to the per-state rollup, as upserts and deletes.
 
     Both inputs are typed valid lines with ``landed_at``; all lines landed at one time form a batch.
@@ -56,7 +56,8 @@ def rollup_state_changes(customers: DataFrame, sales: DataFrame) -> DataFrame:
     began it give no row. Applying the rows batch by batch to an empty table gives the rollup.
 
     All batches are computed in one plan: a sale enters a state's totals with its own landing or with the
-    span that follows, and leaves them when the span ends; running sums per group do the rest.
+    span that follows, and leaves them when the span ends; running sums per group do the rest. ``tasks`` is
+    passed to :func:`rollup_from_hours`.
     """
     hourly = sales.groupBy("customer_id", "landed_at", epoch_hour("epoch_seconds").alias("epoch_hour")).agg(
         F.sum("sales_price").alias("sales"), F.count(F.lit(1)).alias("lines")
@@ -73,7 +74,7 @@ def rollup_state_changes(customers: DataFrame, sales: DataFrame) -> DataFrame:
     ).select(
         "move.landed_at", "state", "epoch_hour", (F.col("sales") * F.col("move.sign")).alias("sales"), (F.col("lines") * F.col("move.sign")).alias("lines")
     )
-    per_batch = rollup_from_hours(moves, extra_keys=["landed_at"], with_lines=True)
+    per_batch = rollup_from_hours(moves, extra_keys=["landed_at"], with_lines=True, tasks=tasks)
     so_far = Window.partitionBy(*GROUP).orderBy("landed_at")
     totals = per_batch.select(
         "landed_at", *GROUP, F.col("sales").alias("added"), F.sum("sales").over(so_far).alias("sales"),
