@@ -183,3 +183,13 @@ def test_late_messages_of_a_topic_kept_in_several_files(spark, topic_of_two_file
 def test_rejects_of_a_topic_kept_in_several_files(spark, topic_of_two_files):
     found = jobs.topic_rejects(spark, topic_of_two_files).collect()
     assert [(row.topic_partition, row.record_offset, row.record_value) for row in found] == [(1, 0, "no sale")]
+
+
+def test_micro_batches_do_not_broadcast_the_customer_states(spark, scratch):
+    from tillroll.operators.enrich import join_sales_state
+    from tillroll.streaming.rollup_sink import snapshot_states
+
+    states = snapshot_states(spark, spark.createDataFrame([(1, "CA")], "customer_id INT, state STRING"), f"{scratch}/rollup")
+    joined = join_sales_state(spark.createDataFrame([(1, 5), (2, 7)], "customer_id INT, sales_price BIGINT"), states)
+    assert {(row.state, row.sales_price) for row in joined.collect()} == {("CA", 5), ("null", 7)}
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()

@@ -32,13 +32,14 @@ def snapshot_states(spark: SparkSession, states: DataFrame, table: str) -> DataF
 
     A stream joins every micro-batch with the states; reading a stored
     snapshot keeps that join from recomputing the states from raw lines each
-    time.
+    time. The join is a shuffle join: a broadcast would bring all customers to
+    Spark's driver again with every micro-batch.
     """
     folder = f"{table.rstrip('/')}/state_snapshot"
     batch = storage.new_batch_id()
     storage.write_batch(states.select("customer_id", "state"), folder, batch)
     storage.commit(spark, folder, batch)
-    return storage.read_latest(spark, folder, STATE_SCHEMA)
+    return storage.read_latest(spark, folder, STATE_SCHEMA).hint("merge")
 
 
 def _epoch_done(spark: SparkSession, table: str, stream: str, epoch_id: int) -> bool:
