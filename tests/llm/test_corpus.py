@@ -256,10 +256,42 @@ def test_differently_edited_passages_are_all_linked(spark):
         around = random.integers(10**7, 10**8, (2, 60))
         rows.append((doc_id, " ".join(map(str, [*around[0], *np.where(np.arange(120) == changed, -1 - doc_id, passage), *around[1]]))))
     rows[6] = (6, rows[2][1])
+    found = passages.with_classes(passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))).collect()
+    assert {(row.doc_id, row.class_doc_id, row.class_first_word) for row in found} == {(later, 0, 60) for later in range(1, 7)}
+    assert (6, 2) in {(row.doc_id, row.of_doc_id) for row in found}
+
+
+def test_passages_like_a_later_member_only_are_in_its_class(spark):
+    """Made-up numbers as words: every document changes three more words of one passage, so distant ones are not similar."""
+    random = np.random.default_rng(8)
+    passage = random.integers(0, 10**6, 150)
+    rows = []
+    for doc_id in range(6):
+        around = random.integers(10**7, 10**8, (2, 60))
+        rows.append((doc_id, " ".join(map(str, [*around[0], *passage, *around[1]]))))
+        passage[[5 + 8 * doc_id, 55 + 8 * doc_id, 100 + 8 * doc_id]] = -1 - doc_id
+    found = passages.with_classes(passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))).collect()
+    assert {(row.doc_id, row.class_doc_id) for row in found} == {(later, 0) for later in range(1, 6)}
+
+
+def test_members_of_a_class_are_not_all_compared(spark, monkeypatch):
+    """Made-up numbers as words: one passage with another word changed in every document."""
+    pairs = []
+    similar_around = passages._similar_around
+
+    def counted(linked, *args):
+        pairs.append(linked.select("doc_id", "of_doc_id").distinct().count())
+        return similar_around(linked, *args)
+
+    monkeypatch.setattr(passages, "_similar_around", counted)
+    random = np.random.default_rng(9)
+    passage = random.integers(0, 10**6, 120)
+    around = random.integers(10**7, 10**8, (80, 2, 60))
+    edited = [np.where(np.arange(120) == 20 + i, -1 - i, passage) for i in range(80)]
+    rows = [(i, " ".join(map(str, [*before, *words, *after]))) for i, (words, (before, after)) in enumerate(zip(edited, around))]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    pairs = {(row.doc_id, row.of_doc_id) for row in found}
-    assert {pair for pair in pairs if pair[0] < 6} == {(later, first) for later in range(6) for first in range(later)}
-    assert (6, 2) in pairs
+    assert {row.doc_id for row in found} == set(range(1, 80))
+    assert sum(pairs) <= 3 * 80
 
 
 def test_url_rules(spark):

@@ -10,43 +10,63 @@ Rows that meet are linked to the first document among them rather than to each o
 passage found in very many documents linear. Linked anchors are joined to intervals, widened to hold
 the whole passage around them, and the shingles of both intervals are then compared in full.
 
-The first document may hold only a part of a passage that later ones share in full, and two passages like
-the first one may be like each other too. What was linked but is no copy of an earlier passage is therefore
-described anew, by the rarest shingles of each window, of which similar windows always share one. A line
-that very many documents have says nothing then unless what surrounds it is shared too: documents with only
-a shorter line in common are not compared with each other. Rows are linked to the first ones that remain,
-four times as many in every turn, until each is a copy or has been among the first itself. A copy needs no
-more links: the passage it repeats has them.
+Similar passages form classes, directly or through others that are similar to both. The first document may
+hold only a part of a passage that later ones share in full, and a passage unlike the first one may be like one
+of the others. Where rows that meet are still in several classes, they are described anew, by the rarest shingles
+of each window, of which similar windows always share one. A line that very many documents have says nothing
+then unless what surrounds it is shared too: documents with only a shorter line in common are not compared with
+each other. Rows are linked to the first ones of other classes, four times as many in every turn, until one class
+is left or each has been among the first itself. Members of one class are not compared any more, which keeps
+a passage that very many documents have edited differently from being compared for every pair of them. A copy
+needs no more links: the passage it repeats has them.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.components import connected_components
 from tillroll.plans.storage import new_run_folder
 
 SHINGLE_WORDS = 5
 #: An odd multiplier that mixes the hashes of neighbouring shingles.
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: A number for every byte, from which shingles are hashed.
+BYTE_NUMBERS = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64)
 BLOCK_SHINGLES = 1 << 16
 RESULT_COLUMNS = ["doc_id", "first_word", "end_word", "of_doc_id", "of_first_word", "of_end_word", "similarity"]
 
 
+@functools.lru_cache(maxsize=8)
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``base``, modulo 2**64."""
+    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(count - 1, base, np.uint64)])
+
+
 def shingles(words: list[bytes]) -> np.ndarray:
-    """Hashes of every run of five words."""
-    count = max(0, len(words) - SHINGLE_WORDS + 1)
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    spans = zip([0, *ends[: count - 1].tolist()], (ends[SHINGLE_WORDS - 1 :] - 1).tolist())
-    return np.fromiter((xxhash.xxh64_intdigest(joined[a:b]) for a, b in spans), np.uint64, count)
+    """Hashes of every run of five words.
+
+    Each is the difference of two running sums over the text, moved to where the text begins.
+    """
+    count = len(words) - SHINGLE_WORDS + 1
+    if count <= 0:
+        return np.empty(0, np.uint64)
+    letters = np.frombuffer(b" ".join(words), np.uint8)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+    starts = np.r_[0, ends[: count - 1] + 1]
+    room = 1 << len(letters).bit_length()
+    sums = np.r_[np.uint64(0), np.cumsum(BYTE_NUMBERS[letters] * _powers(int(MIX), room)[: len(letters)])]
+    hashes = (sums[ends[SHINGLE_WORDS - 1 :]] - sums[starts]) * _powers(pow(int(MIX), -1, 1 << 64), room)[starts]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * MIX
+    return hashes ^ (hashes >> np.uint64(29))
 
 
 def _sliding_minimum(ranks: np.ndarray, width: int) -> np.ndarray:
@@ -175,28 +195,31 @@ def compare_intervals(
             ranges += [(first + a, first + b, level + 1) for a, b in inner]
 
 
-def _linked_to_first(rows: DataFrame) -> DataFrame:
-    """Rows of ``signature``, ``doc_id``, ``first`` and ``last`` beside the first document with their signature."""
-    shared = (
-        rows.groupBy("signature")
-        .agg(F.min(F.struct("doc_id", "first", "last")).alias("of"), F.max("doc_id").alias("latest"))
-        .where("latest > of.doc_id")
-        .select("signature", F.col("of.doc_id").alias("of_doc_id"), F.col("of.first").alias("of_first"), F.col("of.last").alias("of_last"))
-    )
-    return rows.join(shared, "signature").where("doc_id > of_doc_id")
+def _in_several(rows: DataFrame, *of: str) -> DataFrame:
+    """The ``rows`` whose signature is found with more than one value in each of the columns ``of``."""
+    ends = [end(name).alias(f"{word}_{name}") for name in of for word, end in (("least", F.min), ("most", F.max))]
+    several = rows.groupBy("signature").agg(*ends).where(" and ".join(f"least_{name} < most_{name}" for name in of))
+    return rows.join(several.select("signature"), "signature")
 
 
-def _linked_to_several(rows: DataFrame, several: int) -> DataFrame:
-    """Like :func:`_linked_to_first`, for the first ``several`` documents; ``after`` is the last of them."""
-    own = rows.groupBy("signature", "doc_id").agg(F.min(F.struct("first", "last")).alias("at"))
+def _own_class() -> Column:
+    return F.struct("doc_id", F.lit(-1).cast("bigint").alias("word"))
+
+
+def _linked(rows: DataFrame, heads: DataFrame) -> DataFrame:
+    """The ``rows`` beside each earlier one of the ``heads`` that has their signature and is in another class."""
+    return rows.join(heads, "signature").where("doc_id > of_doc_id and class != of_class")
+
+
+def _heads(rows: DataFrame, several: int) -> DataFrame:
+    """The first ``several`` documents with each signature; ``after`` is the last of them."""
+    own = rows.groupBy("signature", "doc_id").agg(F.min(F.struct("first", "last", "class")).alias("at"))
     in_order = Window.partitionBy("signature").orderBy("doc_id")
     # Spark keeps only the first rows of each signature before it moves them.
-    heads = own.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= several)
-    each = heads.select(
-        "signature", F.max("doc_id").over(Window.partitionBy("signature")).alias("after"),
-        F.col("doc_id").alias("of_doc_id"), F.col("at.first").alias("of_first"), F.col("at.last").alias("of_last"),
+    return own.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= several).select(
+        "signature", F.max("doc_id").over(Window.partitionBy("signature")).alias("after"), F.col("doc_id").alias("of_doc_id"),
+        F.col("at.first").alias("of_first"), F.col("at.last").alias("of_last"), F.col("at.class").alias("of_class"),
     )
-    return rows.join(each, "signature").where("doc_id > of_doc_id")
 
 
 def _similar_around(
@@ -279,9 +302,60 @@ def _not_copied(rows: DataFrame, found: DataFrame, words: int) -> DataFrame:
     return rows.join(passages, "doc_id", "left").where(~F.coalesce(F.exists("passages", holds), F.lit(False))).drop("passages")
 
 
-def _in_several_documents(rows: DataFrame) -> DataFrame:
-    several = rows.groupBy("signature").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    return rows.join(several.select("signature"), "signature")
+def _joined(links: DataFrame, classes: DataFrame, to: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``links`` (``a``, ``b``) that remain between ``classes``, and these, after each went over ``to`` another."""
+    left = links.join(to.toDF("a", "to_a"), "a").join(to.toDF("b", "to_b"), "b").where("to_a != to_b")
+    moved = classes.join(to.toDF("class", "to"), "class", "left").withColumn("class", F.coalesce("to", "class")).drop("to")
+    return left.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), moved
+
+
+def _classes(found: DataFrame, folder: str, whole: bool = False) -> DataFrame:
+    """Every passage ``found``, on either side, with its ``class``: the earliest document and word of it.
+
+    Passages of a document that overlap are one ``place`` and in one class. Unless the ``whole`` classes are
+    asked for, long chains of places may still be in several, which only costs comparisons.
+    """
+    own = found.select("doc_id", "first_word", "end_word")
+    each = own.union(found.select("of_doc_id", "of_first_word", "of_end_word")).distinct()
+    in_order = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.coalesce(F.col("first_word") >= reached, F.lit(True)), F.col("first_word"))
+    placed = _stored(
+        each.withColumn("begins", begins)
+        .select("doc_id", "first_word", "end_word", F.struct("doc_id", F.max("begins").over(in_order).alias("word")).alias("place")),
+        f"{folder}/places",
+    )
+    links = found.join(placed.withColumnRenamed("place", "a"), ["doc_id", "first_word", "end_word"]).join(
+        placed.toDF("of_doc_id", "of_first_word", "of_end_word", "b"), ["of_doc_id", "of_first_word", "of_end_word"]
+    )
+    links, classes = links.select("a", "b").distinct(), placed.withColumn("class", F.col("place"))
+    for step in range(2 if whole else 1):
+        links = _stored(links, f"{folder}/links-{step}")
+        ends = links.union(links.select("b", "a"))
+        nearest = _stored(ends.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("b")), f"{folder}/nearest-{step}")
+        for _ in range(2):
+            nearest = nearest.join(nearest.toDF("b", "next"), "b").select("a", F.col("next").alias("b"))
+        links, classes = _joined(links, classes, nearest)
+    if whole:
+        members = connected_components(links)
+        earliest = members.groupBy("component").agg(F.min("node").alias("class"))
+        _, classes = _joined(links, classes, members.join(earliest, "component").select("node", "class"))
+    return _stored(classes, f"{folder}/classes")
+
+
+def _still_apart(rows: DataFrame, classes: DataFrame, words: int) -> DataFrame:
+    """The ``rows``, each of so many ``words``, whose signature is in several documents and classes.
+
+    Rows outside all passages are in a class that only their document has.
+    """
+    ends = F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")
+    whole = classes.groupBy("doc_id", "place", "class").agg(*ends)
+    places = whole.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word", "class")).alias("places"))
+    holds = lambda place: (place["first_word"] <= F.col("first")) & (place["end_word"] >= F.col("last") + words)
+    classed = rows.join(places, "doc_id", "left").select(
+        "signature", "doc_id", "first", "last", F.coalesce(F.get(F.filter("places", holds), F.lit(0))["class"], _own_class()).alias("class")
+    )
+    return _in_several(classed, "doc_id", "class")
 
 
 def _described_by_rarity(rows: DataFrame, texts: DataFrame, run: int, least_words: int, similarity: float, folder: str) -> DataFrame:
@@ -335,8 +409,8 @@ def repeated_passages(
 ) -> DataFrame:
     """Passages of at least ``least_words`` words that earlier documents also have.
 
-    A passage is listed with every earlier document that has a similar one. Copies are listed with
-    the first document that has the same text, whose own rows tell what else is similar.
+    A passage is listed with as many similar ones in earlier documents as it takes to connect all that are
+    similar, directly or through others; :func:`with_classes` names what is connected.
 
     Columns: ``doc_id``, ``first_word``, ``end_word`` (exclusive), the same for the earlier
     document as ``of_doc_id``, ``of_first_word`` and ``of_end_word``, and the ``similarity`` of
@@ -362,18 +436,33 @@ def repeated_passages(
             yield pa.record_batch(list(map(pa.array, columns)), names=["doc_id", "signature", "first", "last"])
 
     runs = _stored(own.mapInArrow(described, "doc_id bigint, signature bigint, first bigint, last bigint"), f"{folder}/runs")
-    linked = _linked_to_first(runs)
+    shared = _stored(_in_several(runs, "doc_id").withColumn("class", _own_class()), f"{folder}/shared")
+    linked = _stored(_linked(shared, _heads(shared, 1)), f"{folder}/linked")
     passages = _similar_around(linked, F.col("of_first") - F.col("first"), own, run, least_words, similarity, folder)
-    open_rows = _stored(
-        _in_several_documents(_not_copied(linked.select(*runs.columns), passages, run // 3 + SHINGLE_WORDS)), f"{folder}/open"
-    )
+    classes = _classes(passages, folder)
+    words = run // 3 + SHINGLE_WORDS
+    open_rows = _stored(_still_apart(_not_copied(linked.select(*shared.columns), passages, words), classes, words), f"{folder}/open")
     texts = _stored(own.join(open_rows.select("doc_id").distinct(), "doc_id", "left_semi"), f"{folder}/texts")
-    rows = _stored(_described_by_rarity(open_rows, texts, run, least_words, similarity, folder), f"{folder}/rare")
+    described_anew = _described_by_rarity(open_rows, texts, run, least_words, similarity, folder)
+    rows = _stored(_still_apart(described_anew, classes, SHINGLE_WORDS), f"{folder}/rare")
     for turn in itertools.count():
-        linked = _stored(_linked_to_several(rows, 4**turn), f"{folder}/{turn}/linked")
-        if linked.isEmpty():
+        if rows.isEmpty():
             return passages.distinct()
-        found = _similar_around(linked, F.lit(0), texts, run, least_words, similarity, f"{folder}/{turn}")
-        passages = passages.union(found)
-        later = linked.where("doc_id > after").select(*rows.columns).distinct()
-        rows = _stored(_in_several_documents(_not_copied(later, found, SHINGLE_WORDS)), f"{folder}/{turn}/rows")
+        heads = _stored(_heads(rows, 4 ** (turn + 1)), f"{folder}/{turn}/heads")
+        found = _similar_around(_linked(rows, heads), F.lit(0), texts, run, least_words, similarity, f"{folder}/{turn}")
+        passages = passages.union(found).distinct()
+        classes = _classes(passages, f"{folder}/{turn}")
+        later = rows.join(heads.select("signature", "after").distinct(), "signature").where("doc_id > after").select(*rows.columns)
+        rows = _stored(_still_apart(_not_copied(later, found, SHINGLE_WORDS), classes, SHINGLE_WORDS), f"{folder}/{turn}/rows")
+
+
+def with_classes(found: DataFrame) -> DataFrame:
+    """The result of :func:`repeated_passages` with the class of each passage.
+
+    A class holds all passages that are similar, directly or through others, and is named by the document and
+    word where it first begins, ``class_doc_id`` and ``class_first_word``. Passages of a document that overlap
+    are in one class.
+    """
+    classes = _classes(found, new_run_folder(found.sparkSession, "passage-classes"), whole=True)
+    place = F.col("class.doc_id").alias("class_doc_id"), F.col("class.word").alias("class_first_word")
+    return found.join(classes, ["doc_id", "first_word", "end_word"]).select(*RESULT_COLUMNS, *place)

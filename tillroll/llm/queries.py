@@ -59,8 +59,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages of 50 words and more that also occur, nearly word for word, in an earlier document."""
-    return passages.repeated_passages(_table(spark, folder, "documents"))
+    """Passages of 50 words and more that also occur, nearly word for word, in an earlier document, and their classes."""
+    return passages.with_classes(passages.repeated_passages(_table(spark, folder, "documents")))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
